@@ -28,6 +28,9 @@ from ordwise.functions import (
 CUSTOMER_LIMITS = {"customer_id": 64, "customer_name": 200, "mobile_number": 32, "region": 100}
 ORDER_LINE_LIMITS = {"order_id": 64, "sku_id": 64, "mobile_number": 32}
 
+CUSTOMER_RAW_FIELDS = ["customer_id", "customer_name", "mobile_number", "region"]
+ORDER_RAW_FIELDS = ["order_id", "mobile_number", "order_date_time", "sku_id", "sku_count", "total_amount"]
+
 PHONE_RULES = {
     "warehouse": lambda c: empty_to_null(phone_last10(c)),
     "frame": lambda c: empty_to_null(phone_normalize(c)),
@@ -40,16 +43,19 @@ def distinct_records(feed: DataFrame, row_col: str) -> DataFrame:
     return feed.dropDuplicates(["file_name", row_col])
 
 
-def clean_customers(feed: DataFrame, profile: str = "warehouse") -> DataFrame:
+def clean_customers(feed: DataFrame, profile: str = "warehouse", keep_raw: bool = False) -> DataFrame:
     """Clean customer records; one row per distinct record, none dropped.
 
     ``warehouse``: NA tokens filled, id and name trimmed, id upper-cased,
     phone by the last-ten rule with '' as NULL, empty region ``Unknown``.
     ``frame``: NA tokens filled, values otherwise as sent, frame phone rule.
-    ``notebook``: values as sent, notebook phone rule.
+    ``notebook``: values as sent, notebook phone rule. ``keep_raw`` adds
+    ``raw_data``, the raw fields as a JSON object, for dead letters.
     """
     recs = distinct_records(feed, "line_no")
     keys = [F.col("file_name"), F.col("line_no"), F.col("batch_no")]
+    if keep_raw:
+        keys.append(F.to_json(F.struct(*CUSTOMER_RAW_FIELDS)).alias("raw_data"))
     if profile == "warehouse":
         cols = [
             F.upper(trim_ws(fill_missing(F.col("customer_id")))).alias("customer_id"),
@@ -76,18 +82,21 @@ def clean_customers(feed: DataFrame, profile: str = "warehouse") -> DataFrame:
     return recs.select(*keys, *cols)
 
 
-def clean_order_lines(feed: DataFrame, phone_rule: str = "warehouse") -> DataFrame:
+def clean_order_lines(feed: DataFrame, phone_rule: str = "warehouse", keep_raw: bool = False) -> DataFrame:
     """Parse order-line records into typed fields and mark rejected lines.
 
     ``error`` is ``bad_quantity`` or ``bad_amount`` for a rejected line and
     NULL otherwise; a rejected field is NULL; a bad time never rejects.
     Times are UTC with whole seconds. ``phone_rule`` picks the phone rule
-    (``warehouse``, ``frame`` or ``notebook``).
+    (``warehouse``, ``frame`` or ``notebook``). ``keep_raw`` adds
+    ``raw_data``, the raw fields as a JSON object, for dead letters.
     """
     recs = distinct_records(feed, "record_no")
     qty, qty_ok = parse_quantity(F.col("sku_count"))
     amount, amount_ok = parse_amount(F.col("total_amount"))
+    extra = [F.to_json(F.struct(*ORDER_RAW_FIELDS)).alias("raw_data")] if keep_raw else []
     return recs.select(
+        *extra,
         "file_name",
         "record_no",
         "batch_no",

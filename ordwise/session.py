@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -30,13 +31,19 @@ def checkpoint_root(spark: SparkSession) -> str:
 
     Taken from the session: ``SparkContext.getCheckpointDir()`` or the
     ``spark.checkpoint.dir`` setting. A job that has to write tables or cut
-    lineage needs it; there is no machine-local fallback.
+    lineage needs it. Only a local-mode session, where the one machine is
+    the whole cluster, gets a fresh folder of its own when none is set; on a
+    cluster a missing setting is an error, never a machine-local fallback.
     """
-    root = spark.sparkContext.getCheckpointDir()
+    sc = spark.sparkContext
+    root = sc.getCheckpointDir()
     if not root:
         root = spark.conf.get("spark.checkpoint.dir", None)
+        if not root and sc.master.startswith("local"):
+            root = tempfile.mkdtemp(prefix="ordwise-checkpoints-")
         if root:
-            spark.sparkContext.setCheckpointDir(root)
+            sc.setCheckpointDir(root)
+            root = sc.getCheckpointDir() or root
     if not root:
         raise RuntimeError(
             "no shared checkpoint folder: set spark.checkpoint.dir on the session"
