@@ -17,6 +17,7 @@ from ordwise.functions.text import (
     empty_to_null,
     fill_missing,
     fold_key,
+    let,
     trim_ws,
 )
 
@@ -26,6 +27,7 @@ __all__ = [
     "empty_to_null",
     "fill_missing",
     "fold_key",
+    "let",
     "month_label",
     "month_start",
     "parse_amount",

@@ -12,7 +12,7 @@ from decimal import Decimal
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from ordwise.functions.text import trim_ws
+from ordwise.functions.text import let, trim_ws
 
 # ISO 8601 date, optionally with a time of HH:MM, HH:MM:SS or HH:MM:SS and a
 # 1-6 digit fraction, optionally with Z or a +HH:MM / -HH:MM offset.
@@ -30,46 +30,60 @@ AMOUNT_LIMIT = Decimal("10000000000")
 
 
 def _int(c: Column, default: str = "0") -> Column:
-    return F.coalesce(F.when(c != "", c), F.lit(default)).cast("int")
+    return F.when(c == "", F.lit(default)).otherwise(c).cast("int")
 
 
-def parse_timestamp_utc(c: Column, keep_fraction: bool = True) -> Column:
-    """ISO text to a UTC ``timestamp_ntz``; unreadable text gives NULL.
+def _time_parts(c: Column) -> Column:
+    """Trimmed time text as an array of 8 parts, NULL when unreadable.
 
-    Without an offset the text is already UTC; with one it is shifted to
-    UTC. A date alone is midnight. With ``keep_fraction=False`` the fraction
-    of a second is dropped (toward the earlier second), as stored times are.
+    Parts: year, month, day, hour, minute, second, fraction, zone; absent
+    optional parts are empty strings. The text is trimmed once and each
+    accepted shape is matched once, so every row runs a fixed, small number
+    of regular expressions.
     """
-    s = trim_ws(c)
-    iso = s.rlike(ISO_TIME)
-    compact = s.rlike(COMPACT_TIME)
 
-    def part(iso_group: int, compact_group: int | None) -> Column:
-        out = F.when(iso, F.regexp_extract(s, ISO_TIME, iso_group))
-        if compact_group is not None:
-            out = out.when(compact, F.regexp_extract(s, COMPACT_TIME, compact_group))
-        return out
+    def parts(s: Column) -> Column:
+        return (
+            F.when(s.rlike(ISO_TIME),
+                   F.split(F.regexp_replace(s, ISO_TIME, "$1|$2|$3|$4|$5|$6|$7|$8"), r"\|", -1))
+            .when(s.rlike(COMPACT_TIME),
+                  F.split(F.regexp_replace(s, COMPACT_TIME, "$1|$2|$3|$4|$5|$6||"), r"\|", -1))
+        )
+
+    return let(trim_ws(c), parts)
+
 
-    frac = F.coalesce(part(7, None), F.lit(""))
-    seconds = _int(part(6, 6))
+def _utc_from_parts(p: Column, keep_fraction: bool) -> Column:
+    def part(i: int) -> Column:
+        return F.element_at(p, i)
+
+    seconds = _int(part(6))
     if keep_fraction:
         sec = F.concat(
-            F.lpad(seconds.cast("string"), 2, "0"), F.lit("."), F.rpad(frac, 6, "0")
+            F.lpad(seconds.cast("string"), 2, "0"), F.lit("."), F.rpad(part(7), 6, "0")
         ).cast("decimal(8,6)")
     else:
         sec = seconds.cast("decimal(8,6)")
     local = F.try_make_timestamp_ntz(
-        _int(part(1, 1)), _int(part(2, 2)), _int(part(3, 3)),
-        _int(part(4, 4)), _int(part(5, 5)), sec,
-    )
-    zone = F.coalesce(part(8, None), F.lit(""))
+        _int(part(1)), _int(part(2)), _int(part(3)), _int(part(4)), _int(part(5)), sec)
+    zone = part(8)
     offset_minutes = F.when(
         zone.rlike(r"^[+-]"),
         F.when(zone.startswith("-"), -1).otherwise(1)
         * (F.substring(zone, 2, 2).cast("int") * 60 + F.substring(zone, 5, 2).cast("int")),
     ).otherwise(0)
     utc = local - F.make_dt_interval(F.lit(0), F.lit(0), offset_minutes, F.lit(0))
-    return F.when(iso | compact, utc)
+    return F.when(p.isNotNull(), utc)
+
+
+def parse_timestamp_utc(c: Column, keep_fraction: bool = True) -> Column:
+    """ISO text to a UTC ``timestamp_ntz``; unreadable text gives NULL.
+
+    Without an offset the text is already UTC; with one it is shifted to
+    UTC. A date alone is midnight. With ``keep_fraction=False`` the fraction
+    of a second is dropped (toward the earlier second), as stored times are.
+    """
+    return let(_time_parts(c), lambda p: _utc_from_parts(p, keep_fraction))
 
 
 def parse_quantity(c: Column) -> tuple[Column, Column]:

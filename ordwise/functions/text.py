@@ -37,6 +37,17 @@ _TRIM_WS = rf"(?U)^{WS_CLASS}+|{WS_CLASS}+\z"
 BLANK_PATTERN = rf"(?U)^{WS_CLASS}*\z"
 
 
+def let(value: Column, body) -> Column:
+    """Evaluate ``value`` once per row and pass it to ``body``.
+
+    ``body`` receives a lambda variable bound to the value, so an expensive
+    expression (a regular expression, say) used many times in ``body`` is
+    still computed once. Plain Column reuse would copy the expression into
+    every place it is used.
+    """
+    return F.element_at(F.transform(F.array(value), body), 1)
+
+
 def trim_ws(c: Column) -> Column:
     """Remove leading and trailing white space of any Unicode kind."""
     return F.regexp_replace(c, _TRIM_WS, "")

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from ordwise.functions import (
     default_region,
+    let,
     empty_to_null,
     fill_missing,
     parse_amount,
@@ -92,9 +93,10 @@ def clean_order_lines(feed: DataFrame, phone_rule: str = "warehouse", keep_raw:
     ``raw_data``, the raw fields as a JSON object, for dead letters.
     """
     recs = distinct_records(feed, "record_no")
-    qty, qty_ok = parse_quantity(F.col("sku_count"))
-    amount, amount_ok = parse_amount(F.col("total_amount"))
+    qty, _ = parse_quantity(F.col("sku_count"))
+    amount, _ = parse_amount(F.col("total_amount"))
     extra = [F.to_json(F.struct(*ORDER_RAW_FIELDS)).alias("raw_data")] if keep_raw else []
+    extra_names = ["raw_data"] if keep_raw else []
     return recs.select(
         *extra,
         "file_name",
@@ -104,12 +106,18 @@ def clean_order_lines(feed: DataFrame, phone_rule: str = "warehouse", keep_raw:
         PHONE_RULES[phone_rule](F.col("mobile_number")).alias("mobile_number"),
         parse_timestamp_utc(F.col("order_date_time"), keep_fraction=False).alias("order_date_time"),
         empty_to_null(trim_ws(F.col("sku_id"))).alias("sku_id"),
-        qty.alias("sku_count"),
-        amount.alias("total_amount"),
-        F.when(~qty_ok, F.lit("bad_quantity"))
-        .when(~amount_ok, F.lit("bad_amount"))
-        .alias("error"),
-    )
+        let(
+            F.struct(qty.alias("q"), amount.alias("a")),
+            lambda v: F.struct(
+                v["q"].alias("sku_count"),
+                v["a"].alias("total_amount"),
+                F.when(v["q"].isNull(), F.lit("bad_quantity"))
+                .when(v["a"].isNull(), F.lit("bad_amount"))
+                .alias("error"),
+            ),
+        ).alias("_parsed"),
+    ).select(*extra_names, "file_name", "record_no", "batch_no", "order_id", "mobile_number",
+             "order_date_time", "sku_id", "_parsed.*")
 
 
 def accepted_lines(lines: DataFrame) -> DataFrame:
@@ -188,7 +196,7 @@ def sql_blank_null(x: str) -> str:
     )
 
 
-def sql_parse_time(x: str) -> str:
+def sql_parse_time(x: str, keep_fraction: bool = False) -> str:
     s = sql_expr(SQL_TRIM, x)
     iso = (
         "^([0-9]{4})-([0-9]{2})-([0-9]{2})(?:T([01][0-9]|2[0-3]):([0-5][0-9])"
@@ -215,6 +223,8 @@ def sql_parse_time(x: str) -> str:
         f"try_cast({c(1)} || '-' || {c(2)} || '-' || {c(3)} || ' ' || {c(4)} || ':' "
         f"|| {c(5)} || ':' || {c(6)} AS TIMESTAMP)"
     )
+    if keep_fraction:
+        iso_ts = f"({iso_ts} + to_microseconds(CAST(rpad(coalesce({g(7)}, ''), 6, '0') AS BIGINT)))"
     return (
         f"(CASE WHEN regexp_matches({s}, '{iso}') THEN {iso_ts} - to_minutes({off}) "
         f"WHEN regexp_matches({s}, '{comp}') THEN {comp_ts} END)"

@@ -183,6 +183,11 @@ DEFAULT_REGION_SQL = (
     f"THEN 'Unknown' ELSE {clean.sql_expr(clean.SQL_FILL, 'region')} END AS region FROM {_CUST}"
 )
 
+PARSE_TIMESTAMP_UTC_SQL = (
+    f"SELECT file_name, record_no, CAST({clean.sql_parse_time('order_date_time', keep_fraction=True)} "
+    f"AS TIMESTAMP) AS order_date_time FROM {_LINES}"
+)
+
 TRUNCATE_SECONDS_SQL = (
     f"SELECT file_name, record_no, CAST(date_trunc('second', {clean.sql_parse_time('order_date_time')}) "
     f"AS TIMESTAMP) AS order_date_time FROM {_LINES}"
