@@ -83,7 +83,8 @@ def clean_customers(feed: DataFrame, profile: str = "warehouse", keep_raw: bool
     return recs.select(*keys, *cols)
 
 
-def clean_order_lines(feed: DataFrame, phone_rule: str = "warehouse", keep_raw: bool = False) -> DataFrame:
+def clean_order_lines(feed: DataFrame, phone_rule: str = "warehouse", keep_raw: bool = False,
+                      dedupe: bool = True) -> DataFrame:
     """Parse order-line records into typed fields and mark rejected lines.
 
     ``error`` is ``bad_quantity`` or ``bad_amount`` for a rejected line and
@@ -91,8 +92,10 @@ def clean_order_lines(feed: DataFrame, phone_rule: str = "warehouse", keep_raw:
     Times are UTC with whole seconds. ``phone_rule`` picks the phone rule
     (``warehouse``, ``frame`` or ``notebook``). ``keep_raw`` adds
     ``raw_data``, the raw fields as a JSON object, for dead letters.
+    ``dedupe=False`` leaves removing copies to the caller (a stream that
+    deduplicates on its own, narrower key).
     """
-    recs = distinct_records(feed, "record_no")
+    recs = distinct_records(feed, "record_no") if dedupe else feed
     qty, _ = parse_quantity(F.col("sku_count"))
     amount, _ = parse_amount(F.col("total_amount"))
     extra = [F.to_json(F.struct(*ORDER_RAW_FIELDS)).alias("raw_data")] if keep_raw else []
