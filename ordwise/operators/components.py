@@ -6,7 +6,7 @@ ids, an id the smallest label of its phones, until no label changes. Each
 round is two joins and two partial aggregations, so a phone shared by many
 ids (or an id with many phones) is combined on the map side. The number of
 rounds grows with the component diameter, not with the data. The edges and
-each round's labels are checkpointed to the shared checkpoint folder, so a
+each round's labels are written to the shared checkpoint folder, so a
 round's plan never grows and a lost executor only costs the current round.
 """
 
@@ -24,27 +24,39 @@ def id_components(edges: DataFrame) -> DataFrame:
     """Component label per id: (cid, component), the smallest id reachable.
 
     ``edges`` holds (cid, mobile_number); rows with a NULL phone add the id
-    as a lone node.
+    as a lone node. Only a phone held by two or more ids can join ids, so
+    labels spread over those phones' edges alone; every other id is its own
+    component and costs no round.
     """
     session.checkpoint_root(edges.sparkSession)
-    nodes = edges.select("cid", "mobile_number").distinct().checkpoint()
-    e = nodes.filter(F.col("mobile_number").isNotNull())
-    labels = nodes.select("cid").distinct().withColumn("component", F.col("cid")).checkpoint()
+    nodes = session.materialize(edges.select("cid", "mobile_number").distinct(), "edges")
+    shared = (
+        nodes.filter(F.col("mobile_number").isNotNull())
+        .groupBy("mobile_number").agg(F.count(F.lit(1)).alias("_ids"))
+        .filter(F.col("_ids") > 1).select("mobile_number")
+    )
+    e = session.materialize(nodes.join(shared, "mobile_number", "left_semi"), "shared-edges")
+    ids = nodes.select("cid").distinct()
+    if e.limit(1).count() == 0:
+        return ids.withColumn("component", F.col("cid"))
+    labels = session.materialize(
+        e.select("cid").distinct().withColumn("component", F.col("cid")), "labels")
     for _ in range(MAX_ROUNDS):
         phone_label = e.join(labels, "cid").groupBy("mobile_number").agg(
             F.min("component").alias("plabel"))
         id_best = e.join(phone_label, "mobile_number").groupBy("cid").agg(
             F.min("plabel").alias("best"))
-        new = (
+        new = session.materialize(
             labels.join(id_best, "cid", "left")
-            .select("cid", F.least("component", F.coalesce("best", "component")).alias("component"))
-            .checkpoint()
+            .select("cid", F.least("component", F.coalesce("best", "component")).alias("component")),
+            "labels",
         )
         changed = new.join(labels.withColumnRenamed("component", "_old"), "cid") \
             .filter(F.col("component") != F.col("_old")).limit(1).count()
         labels = new
         if changed == 0:
-            return labels
+            return ids.join(labels, "cid", "left").select(
+                "cid", F.coalesce("component", "cid").alias("component"))
     raise RuntimeError("component labels did not settle")
 
 

@@ -34,6 +34,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ordwise import session
 from ordwise.operators.components import component_sizes
 
 # The replay runs in Python workers. Its code ships with each task by value,
@@ -157,7 +158,7 @@ def upsert_customers(stored: DataFrame, records: DataFrame) -> dict[str, DataFra
     ).unionByName(rec_c.filter("contested").select(
         F.lit("record").alias("kind"), "component", *SEQ, "customer_id", *FIELDS))
     replayed = replay_in.groupBy("component").applyInPandas(replay_component, REPLAY_SCHEMA)
-    replayed = replayed.checkpoint()
+    replayed = session.materialize(replayed, "replayed")
 
     # Uncontested ids: every record applies; the last one wins.
     simple = rec_c.filter(~F.col("contested"))

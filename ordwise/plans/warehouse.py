@@ -64,7 +64,7 @@ def only_files(feed: DataFrame, files: DataFrame | None) -> DataFrame:
 def customer_stage(customer_feed: DataFrame, files: DataFrame | None) -> tuple[DataFrame, DataFrame]:
     """(valid records, dead letters of invalid records) of the chosen files."""
     recs = clean.customer_errors(clean.clean_customers(only_files(customer_feed, files), keep_raw=True))
-    recs = recs.checkpoint()
+    recs = session.materialize(recs, "customer-records")
     valid = recs.filter(F.col("error").isNull()).drop("error", "raw_data")
     dead = recs.filter(F.col("error").isNotNull()).select(
         F.lit("customers").alias("stage"), F.col("file_name").alias("source_file"),
@@ -101,7 +101,7 @@ def order_stage(order_line_feed: DataFrame, files: DataFrame | None) -> OrderSta
         clean.clean_order_lines(only_files(order_line_feed, files), keep_raw=True))
     # Parsed once and written to the shared checkpoint folder: the roll-up,
     # the items and the dead letters all read this one copy.
-    lines = lines.checkpoint()
+    lines = session.materialize(lines, "order-lines")
     parse_failed = F.col("error").isin("bad_quantity", "bad_amount")
     parsed = lines.filter(~parse_failed | F.col("error").isNull())
     rolled_all = relational.rollup_orders(parsed)

@@ -5,7 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings a job relies on: UTC wall clock for every time computation, and
 # adaptive execution so joins switch to broadcast when a side turns out small,
@@ -54,3 +54,17 @@ def checkpoint_root(spark: SparkSession) -> str:
 def new_work_dir(spark: SparkSession, job: str) -> str:
     """A fresh folder under the checkpoint root for one run of ``job``."""
     return f"{checkpoint_root(spark)}/ordwise/{job}-{uuid.uuid4().hex[:12]}"
+
+
+def materialize(df: DataFrame, label: str = "step") -> DataFrame:
+    """Write ``df`` once to a new folder under the checkpoint root and read it back.
+
+    This cuts the lineage like a reliable checkpoint, with a single pass over
+    the input (a checkpoint of an unpersisted frame computes it twice), and
+    the result is a Parquet table a restarted task reads instead of
+    recomputing. Each call takes a new folder; nothing is overwritten.
+    """
+    spark = df.sparkSession
+    path = f"{checkpoint_root(spark)}/ordwise/materialized/{label}-{uuid.uuid4().hex[:12]}"
+    df.write.parquet(path)
+    return spark.read.parquet(path)
