@@ -402,6 +402,24 @@ def run_rekey_customers(spark: SparkSession, root: str) -> DataFrame:
     return written
 
 
+def phone_holder_history(inp: Inputs) -> DataFrame:
+    """Who held each phone after each batch of a load, from the upsert's timeline.
+
+    One row per (phone, batch) where the holder changed: the holder after
+    that batch's customer files, NULL when the phone was freed. Batch 0 is
+    the state before the load. This is the history orders are linked by.
+    """
+    files = ingest.loadable_files(inp.landed_files, inp.ingestion_log)
+    valid, _ = customer_stage(inp.customer_feed, files)
+    timeline = upsert.upsert_customers(inp.customers, valid)["timeline"]
+    return timeline.groupBy("mobile_number", "batch_no").agg(F.last("holder").alias("holder"))
+
+
+def run_phone_holder_history(spark: SparkSession, root: str) -> DataFrame:
+    spark, inp, _ = _setup(spark, root, "phone_holder_history")
+    return phone_holder_history(inp)
+
+
 def run_customer_identity_components(spark: SparkSession, root: str) -> DataFrame:
     from ordwise.operators.components import component_sizes
 

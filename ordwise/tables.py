@@ -76,3 +76,54 @@ class Tables:
         if name.startswith("_"):
             raise AttributeError(name)
         return load(self.spark, self.root, name)
+
+
+ORDER_ITEMS_SCHEMA = T.StructType([
+    T.StructField("id", T.LongType()),
+    T.StructField("source_file", T.StringType()),
+    T.StructField("source_row", T.LongType()),
+    T.StructField("order_id", T.StringType()),
+    T.StructField("sku_id", T.StringType()),
+    T.StructField("sku_count", T.IntegerType()),
+    T.StructField("line_amount", T.DecimalType(12, 2)),
+    T.StructField("created_at", T.TimestampType()),
+])
+INGESTION_LOG_SCHEMA = T.StructType([
+    T.StructField("id", T.LongType()),
+    T.StructField("source_file", T.StringType()),
+    T.StructField("file_checksum", T.StringType()),
+    T.StructField("rows_int", T.IntegerType()),
+    T.StructField("status", T.StringType()),
+    T.StructField("run_at", T.TimestampType()),
+])
+DEAD_LETTER_SCHEMA = T.StructType([
+    T.StructField("stage", T.StringType()),
+    T.StructField("source_file", T.StringType()),
+    T.StructField("source_row", T.LongType()),
+    T.StructField("record_key", T.StringType()),
+    T.StructField("error", T.StringType()),
+    T.StructField("raw_data", T.StringType()),
+    T.StructField("created_at", T.TimestampType()),
+])
+WAREHOUSE_SCHEMAS = {
+    "customers": CUSTOMERS_SCHEMA,
+    "orders": T.StructType(ORDERS_SCHEMA.fields + [T.StructField("created_at", T.TimestampType())]),
+    "order_items": ORDER_ITEMS_SCHEMA,
+    "ingestion_log": INGESTION_LOG_SCHEMA,
+    "dead_letter": DEAD_LETTER_SCHEMA,
+}
+
+
+def init_tables(spark: SparkSession, out_dir: str) -> dict[str, str]:
+    """Start a warehouse: one empty, typed first version of each table.
+
+    Each table is a folder of versions under ``out_dir``; the first version
+    goes to a new folder, so nothing existing is overwritten or removed.
+    Returns the path of each table's first version.
+    """
+    from ordwise.sources.versions import write_version
+
+    return {
+        name: write_version(spark.createDataFrame([], schema), f"{out_dir}/{name}", "000000000")
+        for name, schema in WAREHOUSE_SCHEMAS.items()
+    }

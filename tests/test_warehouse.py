@@ -216,3 +216,24 @@ def test_delete_and_rekey_laws(spark):
                                                           t.stored_orders)
     assert new_customers.select(F.upper("customer_id")).distinct().count() == t.stored_customers.count()
     assert new_orders.count() == t.stored_orders.count()
+
+
+def test_phone_holder_history_matches_model(spark, odd_inputs, odd_model):
+    _, _, snapshots, _, _, _ = odd_model
+    history = warehouse.phone_holder_history(odd_inputs).collect()
+    changes = {}
+    for r in history:
+        changes.setdefault(r.mobile_number, []).append((r.batch_no, r.holder))
+    for phone, events in changes.items():
+        for batch, holder in events:
+            assert model.holder_at(snapshots, batch, phone) == holder
+
+
+def test_init_tables_writes_empty_typed_tables(spark):
+    from ordwise.tables import WAREHOUSE_SCHEMAS, init_tables
+
+    paths = init_tables(spark, session.new_work_dir(spark, "test-init"))
+    for name, path in paths.items():
+        df = spark.read.parquet(path)
+        assert df.count() == 0
+        assert [f.name for f in df.schema.fields] == [f.name for f in WAREHOUSE_SCHEMAS[name].fields]
