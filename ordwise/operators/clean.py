@@ -40,8 +40,14 @@ PHONE_RULES = {
 
 
 def distinct_records(feed: DataFrame, row_col: str) -> DataFrame:
-    """One row per (file_name, row_col); copies of a record are equal rows."""
-    return feed.dropDuplicates(["file_name", row_col])
+    """One row per (file_name, row_col).
+
+    Copies of a record are equal rows, so whole-row ``distinct`` removes
+    them: a hash aggregate with no buffers, which drops copies on the map
+    side before the shuffle (``dropDuplicates`` on the key would keep the
+    other columns with ``first`` and sort the whole feed).
+    """
+    return feed.distinct()
 
 
 def clean_customers(feed: DataFrame, profile: str = "warehouse", keep_raw: bool = False) -> DataFrame:

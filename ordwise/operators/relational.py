@@ -151,6 +151,19 @@ def collated_groups(df: DataFrame, col: str, *aggs: Column) -> DataFrame:
     )
 
 
+def collated_sums(df: DataFrame, col: str, value: str, name: str, money: str) -> DataFrame:
+    """Exact sum of ``value`` per ``col`` group ignoring case, accents and trailing spaces.
+
+    Rows are first summed per exact spelling with a hash aggregate; only
+    those sums (one row per spelling) meet the string minimum that picks the
+    group's label, which a hash aggregate cannot hold.
+    """
+    spelled = df.groupBy(fold_key(F.col(col)).alias("_fold"), F.col(col)).agg(
+        F.sum(value).alias("_part"))
+    return spelled.groupBy("_fold").agg(
+        F.min(col).alias(col), F.sum("_part").cast(money).alias(name)).drop("_fold")
+
+
 def ranked(df: DataFrame, k: int, order: list[Column], rank_col: str = "rank_no") -> DataFrame:
     """The first ``k`` rows of ``df`` in ``order``, numbered 1..k.
 

@@ -117,13 +117,13 @@ def frequent_buyer_labels(order_line_feed: DataFrame, orders: DataFrame,
                           customers: DataFrame) -> DataFrame:
     """(customer_id, n, label): label 1 when n exceeds the median n.
 
-    The exact median is an aggregate whose state is one count per distinct
-    value of n, which is small whatever the number of customers.
+    The exact median is one global aggregate whose state is a count per
+    distinct value of n, small whatever the number of customers; only that
+    one number comes back to the driver.
     """
     n = future_orders(order_line_feed, orders, customers)
-    median = n.agg(F.percentile("n", 0.5).alias("_median"))
-    return n.join(median.hint("broadcast"), how="inner", on=F.lit(True)) \
-        .select("customer_id", "n", (F.col("n") > F.col("_median")).cast("double").alias("label"))
+    median = n.agg(F.percentile("n", 0.5)).first()[0]
+    return n.select("customer_id", "n", (F.col("n") > F.lit(median)).cast("double").alias("label"))
 
 
 def frequent_buyer_propensity(orders: DataFrame, customers: DataFrame, order_line_feed: DataFrame,

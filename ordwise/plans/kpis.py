@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from ordwise import session
 from ordwise.functions import month_label, month_start
 from ordwise.operators import clean
-from ordwise.operators.relational import collated_groups, customer_orders, ranked
+from ordwise.operators.relational import collated_sums, customer_orders, ranked
 from ordwise.tables import Tables
 
 MONEY = "decimal(22,2)"
@@ -63,11 +63,8 @@ def monthly_trends(orders: DataFrame) -> DataFrame:
 
 def regional_revenue(orders: DataFrame, customers: DataFrame) -> DataFrame:
     """Revenue per region group; each linked order's total counted once."""
-    return collated_groups(
-        customer_orders(orders, customers),
-        "region",
-        F.sum("order_total").cast(MONEY).alias("total_revenue"),
-    )
+    return collated_sums(customer_orders(orders, customers), "region", "order_total",
+                         "total_revenue", MONEY)
 
 
 def top_spenders(
@@ -78,11 +75,8 @@ def top_spenders(
     k: int = 5,
 ) -> DataFrame:
     """The k customer names with the highest recent totals; namesakes merge."""
-    spent = collated_groups(
-        customer_orders(recent_orders(orders, as_of, days), customers),
-        "customer_name",
-        F.sum("order_total").cast(MONEY).alias("total_spent"),
-    )
+    spent = collated_sums(customer_orders(recent_orders(orders, as_of, days), customers),
+                          "customer_name", "order_total", "total_spent", MONEY)
     return ranked(spent, k, [F.desc("total_spent"), F.asc_nulls_first("customer_name")])
 
 
