@@ -40,14 +40,15 @@ PHONE_RULES = {
 
 
 def distinct_records(feed: DataFrame, row_col: str) -> DataFrame:
-    """One row per (file_name, row_col).
+    """One row per (file_name, row_col); copies of a record are equal rows.
 
-    Copies of a record are equal rows, so whole-row ``distinct`` removes
-    them: a hash aggregate with no buffers, which drops copies on the map
-    side before the shuffle (``dropDuplicates`` on the key would keep the
-    other columns with ``first`` and sort the whole feed).
+    Deduplicating on the key keeps each other column with its own ``first``
+    aggregate, which the optimiser drops when a query does not use that
+    column, so the scan reads only the columns the query needs. Copies are
+    combined in each task before the shuffle. (A whole-row ``distinct``
+    would make every column a grouping key and read them all.)
     """
-    return feed.distinct()
+    return feed.dropDuplicates(["file_name", row_col])
 
 
 def clean_customers(feed: DataFrame, profile: str = "warehouse", keep_raw: bool = False) -> DataFrame:
