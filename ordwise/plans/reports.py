@@ -418,3 +418,29 @@ SELECT l.batch_no, count(*) AS lines,
   count(*) FILTER (WHERE l.order_date_time > CAST(f.landed_at AS TIMESTAMP)) AS future,
   count(*) FILTER (WHERE l.order_date_time IS NULL) AS no_time
 FROM {_ACCEPTED} l LEFT JOIN landed_files f USING (file_name) GROUP BY l.batch_no"""
+
+BATCH_QUALITY_PROFILE_SQL = f"""
+WITH c AS (SELECT batch_no, mobile_number,
+             CASE WHEN customer_id = '' THEN 'missing_id'
+                  WHEN length(customer_id) > 64 OR length(customer_name) > 200
+                       OR length(mobile_number) > 32 OR length(region) > 100 THEN 'too_long' END AS error
+           FROM ({clean.CLEAN_CUSTOMERS_SQL})),
+l AS (SELECT batch_no, mobile_number,
+        CASE WHEN error IS NOT NULL THEN error
+             WHEN length(order_id) > 64 OR length(sku_id) > 64 OR length(mobile_number) > 32 THEN 'too_long' END AS error
+      FROM ({clean.CLEAN_ORDER_LINES_SQL})),
+rc AS (SELECT batch_no, count(*) AS row_count FROM customer_feed GROUP BY 1),
+ro AS (SELECT batch_no, count(*) AS row_count FROM order_line_feed GROUP BY 1),
+pc AS (SELECT batch_no, count(*) AS records, count(error) AS rejected,
+         count(*) FILTER (WHERE error = 'bad_quantity') AS bad_quantity,
+         count(*) FILTER (WHERE error = 'bad_amount') AS bad_amount,
+         count(*) FILTER (WHERE mobile_number IS NULL) AS no_phone FROM c GROUP BY 1),
+po AS (SELECT batch_no, count(*) AS records, count(error) AS rejected,
+         count(*) FILTER (WHERE error = 'bad_quantity') AS bad_quantity,
+         count(*) FILTER (WHERE error = 'bad_amount') AS bad_amount,
+         count(*) FILTER (WHERE mobile_number IS NULL) AS no_phone FROM l GROUP BY 1)
+SELECT batch_no, 'customers' AS feed, row_count, records, row_count - records AS redelivered, rejected,
+  bad_quantity, bad_amount, no_phone FROM rc JOIN pc USING (batch_no)
+UNION ALL
+SELECT batch_no, 'orders', row_count, records, row_count - records, rejected, bad_quantity, bad_amount,
+  no_phone FROM ro JOIN po USING (batch_no)"""
