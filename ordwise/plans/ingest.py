@@ -109,7 +109,7 @@ def run_duplicate_deliveries(spark: SparkSession, root: str) -> DataFrame:
 
 # ------------------------------------------------- reference SQL (DuckDB)
 
-_PLAN = """
+FILE_PLAN_SQL = """
 WITH done AS (SELECT DISTINCT file_checksum FROM ingestion_log WHERE status = 'loaded'),
 bad AS (SELECT source_file, file_checksum FROM ingestion_log WHERE status IN ('started', 'failed')),
 p AS (SELECT f.*, row_number() OVER (PARTITION BY checksum ORDER BY batch_no, file_name) AS n,
@@ -120,12 +120,12 @@ plan AS (SELECT *, CASE WHEN is_done THEN 'skip_done' WHEN n > 1 THEN 'skip_copy
          FROM p)
 """
 
-RESTART_INTERRUPTED_LOAD_SQL = _PLAN + """
+RESTART_INTERRUPTED_LOAD_SQL = FILE_PLAN_SQL + """
 SELECT file_name, batch_no, decision,
   CASE WHEN decision = 'load' THEN (CASE WHEN hit THEN 'interrupted' ELSE 'new' END) END AS reason
 FROM plan"""
 
-FILE_INGESTION_LOG_SQL = _PLAN + """,
+FILE_INGESTION_LOG_SQL = FILE_PLAN_SQL + """,
 counts AS (SELECT file_name, count(*) AS c FROM (SELECT DISTINCT file_name, line_no FROM customer_feed) GROUP BY 1
            UNION ALL
            SELECT file_name, count(*) FROM (SELECT DISTINCT file_name, record_no FROM order_line_feed) GROUP BY 1)

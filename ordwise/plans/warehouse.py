@@ -442,3 +442,69 @@ DELETE_CUSTOMERS_SQL = """
 SELECT o.order_id, CASE WHEN EXISTS (SELECT 1 FROM customer_requests r WHERE r.request_type = 'delete'
   AND upper(r.customer_id) = upper(o.customer_id)) THEN NULL ELSE o.customer_id END AS customer_id
 FROM stored_orders o"""
+
+
+def _orders_sql(loadable_only: bool) -> str:
+    """Reference SQL of the order upsert, optionally over loadable files only."""
+    file_filter = "AND file_name IN (SELECT file_name FROM plan WHERE decision = 'load')" \
+        if loadable_only else ""
+    head = ingest.FILE_PLAN_SQL + "," if loadable_only else "WITH"
+    return head + f"""
+rolled AS (
+  SELECT file_name, order_id, any_value(batch_no) AS batch_no,
+    arg_min(mobile_number, record_no) FILTER (WHERE mobile_number IS NOT NULL) AS mobile_number,
+    arg_min(order_date_time, record_no) FILTER (WHERE order_date_time IS NOT NULL) AS order_date_time,
+    max(total_amount) AS order_total
+  FROM ({clean.CLEAN_ORDER_LINES_SQL}) WHERE error IS NULL AND order_id IS NOT NULL {file_filter}
+  GROUP BY file_name, order_id HAVING length(order_id) <= 64),
+ranked AS (SELECT *, row_number() OVER (PARTITION BY order_id ORDER BY batch_no DESC, file_name DESC) AS rl,
+                     row_number() OVER (PARTITION BY order_id ORDER BY batch_no, file_name) AS rf
+           FROM rolled),
+last AS (SELECT * FROM ranked WHERE rl = 1),
+first AS (SELECT order_id, mobile_number AS p0 FROM ranked WHERE rf = 1),
+s AS (SELECT upper(order_id) AS oid, mobile_number, customer_id, order_date_time, order_total
+      FROM stored_orders)
+SELECT coalesce(s.oid, l.order_id) AS order_id,
+  CASE WHEN l.order_id IS NOT NULL THEN l.mobile_number ELSE s.mobile_number END AS mobile_number,
+  CASE WHEN s.oid IS NOT NULL THEN s.customer_id ELSE c.customer_id END AS customer_id,
+  CASE WHEN l.order_id IS NOT NULL THEN l.order_date_time ELSE s.order_date_time END AS order_date_time,
+  CASE WHEN l.order_id IS NOT NULL THEN l.order_total ELSE s.order_total END AS order_total,
+  s.oid IS NULL AS is_new
+FROM s FULL OUTER JOIN last l ON s.oid = l.order_id
+LEFT JOIN first f ON f.order_id = l.order_id
+LEFT JOIN stored_customers c ON s.oid IS NULL AND c.mobile_number = f.p0"""
+
+
+UPSERT_ORDERS_SQL = _orders_sql(loadable_only=False)
+LOAD_ORDER_BATCHES_SQL = (
+    "SELECT order_id, mobile_number, customer_id, order_date_time, order_total FROM ("
+    + _orders_sql(loadable_only=True) + ")"
+)
+
+APPEND_ORDER_ITEMS_SQL = ingest.FILE_PLAN_SQL + f""",
+lines AS (
+  SELECT *, CASE WHEN error IS NOT NULL THEN error
+                 WHEN length(order_id) > 64 OR length(sku_id) > 64 OR length(mobile_number) > 32
+                 THEN 'too_long' END AS checked
+  FROM ({clean.CLEAN_ORDER_LINES_SQL})
+  WHERE file_name IN (SELECT file_name FROM plan WHERE decision = 'load')),
+kept AS (SELECT DISTINCT order_id FROM lines
+         WHERE (error IS NULL) AND order_id IS NOT NULL AND length(order_id) <= 64)
+SELECT file_name AS source_file, record_no AS source_row, order_id, sku_id, sku_count,
+  total_amount AS line_amount
+FROM lines WHERE checked IS NULL AND (order_id IS NULL OR order_id IN (SELECT order_id FROM kept))"""
+
+REKEY_CUSTOMERS_SQL = """
+WITH rk AS (SELECT upper(customer_id) AS cid, new_customer_id,
+              row_number() OVER (PARTITION BY upper(customer_id)
+                                 ORDER BY requested_at DESC, request_id DESC) AS n
+            FROM customer_requests WHERE request_type = 'rekey'),
+win AS (SELECT cid, new_customer_id FROM rk
+        WHERE n = 1 AND cid IN (SELECT upper(customer_id) FROM stored_customers)),
+ok AS (SELECT w.cid, w.new_customer_id FROM win w
+       WHERE NOT EXISTS (SELECT 1 FROM stored_customers c
+                         WHERE upper(c.customer_id) = upper(w.new_customer_id) AND upper(c.customer_id) <> w.cid)
+         AND (SELECT count(*) FROM win w2 WHERE upper(w2.new_customer_id) = upper(w.new_customer_id)) = 1)
+SELECT coalesce(ok.new_customer_id, c.customer_id) AS customer_id, c.customer_id AS old_customer_id,
+  c.customer_name, c.mobile_number, c.region
+FROM stored_customers c LEFT JOIN ok ON upper(c.customer_id) = ok.cid"""
