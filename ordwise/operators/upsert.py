@@ -144,8 +144,10 @@ def upsert_customers(stored: DataFrame, records: DataFrame) -> dict[str, DataFra
     rec = records.select(*SEQ, "customer_id", *FIELDS)
     edges = st.select(F.col("customer_id").alias("cid"), "mobile_number").unionByName(
         rec.select(F.col("customer_id").alias("cid"), "mobile_number"))
-    comps = component_sizes(edges).select(
-        F.col("cid").alias("customer_id"), "component", (F.col("ids") > 1).alias("contested"))
+    # Written once: the stored rows, the records and the timeline all join it.
+    comps = session.materialize(component_sizes(edges).select(
+        F.col("cid").alias("customer_id"), "component", (F.col("ids") > 1).alias("contested")),
+        "components")
 
     st_c = st.join(comps, "customer_id")
     rec_c = rec.join(comps, "customer_id")

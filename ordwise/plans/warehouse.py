@@ -106,6 +106,8 @@ def order_stage(order_line_feed: DataFrame, files: DataFrame | None) -> OrderSta
     parsed = lines.filter(~parse_failed | F.col("error").isNull())
     rolled_all = relational.rollup_orders(parsed)
     too_long_id = F.length("order_id") > MAX_ORDER_ID
+    # Read by the order upsert (twice) and by the item check: written once.
+    rolled_all = session.materialize(rolled_all, "rolled-orders")
     rolled = rolled_all.filter(~too_long_id)
     kept_ids = rolled.select("order_id").distinct()
     line_dead = lines.filter(parse_failed).select(
@@ -206,8 +208,9 @@ def plan_run(inp: Inputs, *, customers_only: bool = False, orders_only: bool = F
         up = upsert.upsert_customers(inp.customers, valid)
         customers, outcomes = up["customers"], up["outcomes"]
         cust_dead = cust_dead.unionByName(rejected_customers(valid, outcomes, inp.customer_feed))
-        timeline_links = upsert.holder_segments(up["timeline"]) if link_live \
-            else static_links(inp.customers)
+        # Customer-scale, and read twice by the order linking: written once.
+        timeline_links = session.materialize(upsert.holder_segments(up["timeline"]), "holders") \
+            if link_live else static_links(inp.customers)
 
     if customers_only:
         orders = inp.orders.select(*ORDER_COLUMNS)
