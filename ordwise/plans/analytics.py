@@ -119,7 +119,7 @@ def frequent_buyer_labels(order_line_feed: DataFrame, orders: DataFrame,
 
     The exact median is one global aggregate whose state is a count per
     distinct value of n, small whatever the number of customers; only that
-    one number comes back to the driver.
+    one number comes back to the Spark driver.
     """
     n = future_orders(order_line_feed, orders, customers)
     median = n.agg(F.percentile("n", 0.5)).first()[0]
