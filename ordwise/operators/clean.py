@@ -51,7 +51,8 @@ def distinct_records(feed: DataFrame, row_col: str) -> DataFrame:
     return feed.dropDuplicates(["file_name", row_col])
 
 
-def clean_customers(feed: DataFrame, profile: str = "warehouse", keep_raw: bool = False) -> DataFrame:
+def clean_customers(feed: DataFrame, profile: str = "warehouse", keep_raw: bool = False,
+                    dedupe: bool = True, carry: tuple[str, ...] = ()) -> DataFrame:
     """Clean customer records; one row per distinct record, none dropped.
 
     ``warehouse``: NA tokens filled, id and name trimmed, id upper-cased,
@@ -59,9 +60,11 @@ def clean_customers(feed: DataFrame, profile: str = "warehouse", keep_raw: bool
     ``frame``: NA tokens filled, values otherwise as sent, frame phone rule.
     ``notebook``: values as sent, notebook phone rule. ``keep_raw`` adds
     ``raw_data``, the raw fields as a JSON object, for dead letters.
+    ``dedupe=False`` leaves removing copies to the caller; ``carry`` names
+    extra input columns passed through unchanged.
     """
-    recs = distinct_records(feed, "line_no")
-    keys = [F.col("file_name"), F.col("line_no"), F.col("batch_no")]
+    recs = distinct_records(feed, "line_no") if dedupe else feed
+    keys = [F.col("file_name"), F.col("line_no"), F.col("batch_no"), *[F.col(c) for c in carry]]
     if keep_raw:
         keys.append(F.to_json(F.struct(*CUSTOMER_RAW_FIELDS)).alias("raw_data"))
     if profile == "warehouse":
@@ -91,7 +94,7 @@ def clean_customers(feed: DataFrame, profile: str = "warehouse", keep_raw: bool
 
 
 def clean_order_lines(feed: DataFrame, phone_rule: str = "warehouse", keep_raw: bool = False,
-                      dedupe: bool = True) -> DataFrame:
+                      dedupe: bool = True, carry: tuple[str, ...] = ()) -> DataFrame:
     """Parse order-line records into typed fields and mark rejected lines.
 
     ``error`` is ``bad_quantity`` or ``bad_amount`` for a rejected line and
@@ -100,13 +103,15 @@ def clean_order_lines(feed: DataFrame, phone_rule: str = "warehouse", keep_raw:
     (``warehouse``, ``frame`` or ``notebook``). ``keep_raw`` adds
     ``raw_data``, the raw fields as a JSON object, for dead letters.
     ``dedupe=False`` leaves removing copies to the caller (a stream that
-    deduplicates on its own, narrower key).
+    deduplicates on its own, narrower key). ``carry`` names extra input
+    columns passed through unchanged.
     """
     recs = distinct_records(feed, "record_no") if dedupe else feed
     qty, _ = parse_quantity(F.col("sku_count"))
     amount, _ = parse_amount(F.col("total_amount"))
     extra = [F.to_json(F.struct(*ORDER_RAW_FIELDS)).alias("raw_data")] if keep_raw else []
-    extra_names = ["raw_data"] if keep_raw else []
+    extra_names = (["raw_data"] if keep_raw else []) + list(carry)
+    extra = extra + [F.col(c) for c in carry]
     return recs.select(
         *extra,
         "file_name",
@@ -130,6 +135,13 @@ def clean_order_lines(feed: DataFrame, phone_rule: str = "warehouse", keep_raw:
              "order_date_time", "sku_id", "_parsed.*")
 
 
+def records_with_copies(feed: DataFrame, row_col: str) -> DataFrame:
+    """One row per record with ``copies``, the number of times it was delivered."""
+    others = [c for c in feed.columns if c not in ("file_name", row_col)]
+    return feed.groupBy("file_name", row_col).agg(
+        *[F.first(c).alias(c) for c in others], F.count(F.lit(1)).alias("copies"))
+
+
 def accepted_lines(lines: DataFrame) -> DataFrame:
     """Cleaned lines without a parsing error."""
     return lines.filter(F.col("error").isNull())

@@ -176,25 +176,30 @@ def late_order_lines(order_line_feed: DataFrame, landed_files: DataFrame,
 
 
 def batch_quality_profile(customer_feed: DataFrame, order_line_feed: DataFrame) -> DataFrame:
-    """Per batch and feed: rows, distinct records, copies, rejections, blank phones."""
+    """Per batch and feed: rows, distinct records, copies, rejections, blank phones.
 
-    def profile(feed, cleaned, feed_name):
-        raw = feed.groupBy("batch_no").agg(F.count(F.lit(1)).alias("row_count"))
-        recs = cleaned.groupBy("batch_no").agg(
+    Each feed is read once: the deduplicating aggregate also counts each
+    record's copies, so raw rows and records come from the same pass.
+    """
+
+    def profile(cleaned: DataFrame, feed_name: str) -> DataFrame:
+        return cleaned.groupBy("batch_no").agg(
+            F.sum("copies").alias("row_count"),
             F.count(F.lit(1)).alias("records"),
             F.count("error").alias("rejected"),
             F.count(F.when(F.col("error") == "bad_quantity", 1)).alias("bad_quantity"),
             F.count(F.when(F.col("error") == "bad_amount", 1)).alias("bad_amount"),
             F.count(F.when(F.col("mobile_number").isNull(), 1)).alias("no_phone"),
-        )
-        return raw.join(recs, "batch_no").select(
+        ).select(
             "batch_no", F.lit(feed_name).alias("feed"), "row_count", "records",
             (F.col("row_count") - F.col("records")).alias("redelivered"), "rejected",
             "bad_quantity", "bad_amount", "no_phone")
 
-    c = profile(customer_feed, clean.customer_errors(clean.clean_customers(customer_feed)), "customers")
-    o = profile(order_line_feed, clean.line_errors(clean.clean_order_lines(order_line_feed)), "orders")
-    return c.unionByName(o)
+    cust_recs = clean.records_with_copies(customer_feed, "line_no")
+    line_recs = clean.records_with_copies(order_line_feed, "record_no")
+    c = clean.customer_errors(clean.clean_customers(cust_recs, dedupe=False, carry=("copies",)))
+    o = clean.line_errors(clean.clean_order_lines(line_recs, dedupe=False, carry=("copies",)))
+    return profile(c, "customers").unionByName(profile(o, "orders"))
 
 
 # ------------------------------------------------------------------- jobs
