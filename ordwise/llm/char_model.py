@@ -1,0 +1,152 @@
+"""Character n-gram model with modified Kneser-Ney smoothing, in sorted arrays.
+
+Characters fold into 32 classes: boundaries, white space, digits, two kinds of
+signs and 26 letters (letters of other alphabets share them by code point). An
+n-gram of five packs into 25 bits, which is its own hash, so one language's
+model never has more than 2**25 entries, however large the corpus.
+
+Each order keeps its n-grams as a sorted array with the logarithm of their
+interpolated probability, and its contexts as another with the logarithm of
+their back-off weight.
+"""
+
+from __future__ import annotations
+
+import functools
+import io
+import unicodedata
+from collections.abc import Iterable, Iterator
+
+import numpy as np
+
+ORDER, BITS = 5, 5
+BOUNDARY, SPACE, DIGIT, PUNCTUATION, SIGN, LETTER = 0, 1, 2, 3, 4, 6
+GROUP_CHARS = 2_000_000
+
+
+def _letter(lower: str) -> int:
+    return LETTER + (ord(lower[0]) - ord("a") if lower.isascii() else ord(lower[0])) % 26
+
+
+@functools.lru_cache(maxsize=1)
+def character_classes() -> np.ndarray:
+    """Class per code point up to U+FFFF; later ones count as letters."""
+    table = np.empty(1 << 16, np.uint8)
+    for i in range(1 << 16):
+        c, kind = chr(i), unicodedata.category(chr(i))
+        if c.isspace() or kind[0] in "CZ":
+            table[i] = SPACE
+        elif kind[0] == "N":
+            table[i] = DIGIT
+        elif kind[0] in "LM":
+            table[i] = _letter(c.lower())
+        else:
+            table[i] = PUNCTUATION if c in ".,;:'\"!?()-" else SIGN
+    return table
+
+
+def ngrams(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    """Packed n-grams ending at each character of each text, and where each text's begin."""
+    start = "￿" * (ORDER - 1)
+    points = np.frombuffer((start + start.join(texts)).encode("utf-32-le", "replace"), "<u4")
+    s = character_classes()[np.minimum(points, 0xFFFE)].astype(np.uint32)
+    lengths = np.array([len(t) for t in texts])
+    begins = np.cumsum(lengths + ORDER - 1) - lengths
+    padding = (begins[:, None] - np.arange(1, ORDER)).ravel()
+    s[padding] = BOUNDARY
+    grams = s.copy()
+    for back in range(1, ORDER):
+        grams[back:] |= s[:-back] << np.uint32(BITS * back)
+    inside = np.ones(len(s), bool)
+    inside[padding] = False
+    return grams[inside], np.cumsum(lengths) - lengths
+
+
+def grouped(items: Iterable[tuple[str, object]]) -> Iterator[list[tuple[str, object]]]:
+    """Split (text, tag) pairs into lists of a bounded number of characters."""
+    group, chars = [], 0
+    for item in items:
+        group.append(item)
+        chars += len(item[0])
+        if chars >= GROUP_CHARS:
+            yield group
+            group, chars = [], 0
+    if group:
+        yield group
+
+
+def _find(keys: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Places of ``wanted`` in sorted ``keys`` and whether they are there."""
+    at = np.minimum(np.searchsorted(keys, wanted), max(len(keys) - 1, 0))
+    return at, keys[at] == wanted if len(keys) else np.zeros(len(wanted), bool)
+
+
+def _discounts(counts: np.ndarray) -> np.ndarray:
+    """Discounts for counts of one, two and more, from the counts of counts."""
+    n = [np.count_nonzero(counts == i) for i in range(1, 5)]
+    if not all(n):
+        return np.array([0.5, 0.75, 0.9])  # too few n-grams to estimate from
+    y = n[0] / (n[0] + 2 * n[1])
+    return np.clip([i - (i + 1) * y * n[i] / n[i - 1] for i in (1, 2, 3)], 0.05, [0.95, 1.95, 2.95])
+
+
+class CharacterModel:
+    """One language's model: per order (n-grams, log p, contexts, log back-off)."""
+
+    def __init__(self, orders: list[tuple[np.ndarray, ...]]) -> None:
+        self.orders = orders
+
+    @classmethod
+    def estimate(cls, grams: np.ndarray, counts: np.ndarray) -> CharacterModel:
+        """From the distinct n-grams of the highest order and their counts."""
+        by_key = np.argsort(grams)
+        levels = [(grams[by_key], counts[by_key])]
+        for order in range(ORDER - 1, 0, -1):  # below, a count is the number of different characters before
+            levels.append(np.unique(levels[-1][0] & np.uint32((1 << BITS * order) - 1), return_counts=True))
+        orders: list[tuple[np.ndarray, ...]] = []
+        shorter = np.full(1, 1 / (1 << BITS))
+        for keys, count in reversed(levels):
+            discount = _discounts(count)[np.minimum(count, 3).astype(int) - 1]
+            context, at = np.unique(keys >> np.uint32(BITS), return_inverse=True)
+            total = np.bincount(at, count)
+            backoff = np.bincount(at, discount) / total
+            lower = shorter[0] if not orders else shorter[
+                _find(orders[-1][0], keys & np.uint32((1 << BITS * len(orders)) - 1))[0]]
+            shorter = (count - discount) / total[at] + backoff[at] * lower
+            orders.append((keys, np.log(shorter).astype(np.float32), context, np.log(backoff).astype(np.float32)))
+        return cls(orders)
+
+    def log_p(self, grams: np.ndarray) -> np.ndarray:
+        """Natural log probability of each n-gram's last character given the others."""
+        result = np.zeros(len(grams))
+        open_ = np.arange(len(grams))
+        for order in range(ORDER, 0, -1):
+            keys, log_p, contexts, backoff = self.orders[order - 1]
+            wanted = grams[open_] & np.uint32((1 << BITS * order) - 1)
+            at, found = _find(keys, wanted)
+            result[open_[found]] += log_p[at[found]]
+            open_, wanted = open_[~found], wanted[~found]
+            if not len(open_):
+                return result
+            at, found = _find(contexts, wanted >> np.uint32(BITS))
+            result[open_[found]] += backoff[at[found]]
+        result[open_] -= BITS * np.log(2)
+        return result
+
+    def log_perplexities(self, texts: list[str]) -> np.ndarray:
+        """Mean negative log probability per character; 0 for an empty text."""
+        grams, begins = ngrams(texts)
+        distinct, at = np.unique(grams, return_inverse=True)
+        running = np.concatenate([[0.0], np.cumsum(self.log_p(distinct)[at])])
+        ends = np.append(begins[1:], len(grams))
+        return (running[begins] - running[ends]) / np.maximum(ends - begins, 1)
+
+    def to_bytes(self) -> bytes:
+        out = io.BytesIO()
+        np.savez(out, *(a for order in self.orders for a in order))
+        return out.getvalue()
+
+    @classmethod
+    def from_bytes(cls, data: bytes) -> CharacterModel:
+        arrays = np.load(io.BytesIO(data))
+        return cls([tuple(arrays[f"arr_{4 * i + j}"] for j in range(4)) for i in range(ORDER)])
