@@ -1,13 +1,11 @@
-"""Connected components of the customer id / phone graph.
-
-Each customer row is an edge between its id and its phone. Labels spread
-by alternating min-propagation: a phone takes the smallest label of its
-ids, an id the smallest label of its phones, until no label changes. Each
-round is two joins and two partial aggregations, so a phone shared by many
-ids (or an id with many phones) is combined on the map side. The number of
-rounds grows with the component diameter, not with the data. The edges and
-each round's labels are written to the shared checkpoint folder, so a
-round's plan never grows and a lost executor only costs the current round.
+"""Connected components of any graph, in rounds that grow with its logarithm.
+
+The edges are rewritten by two star operations in turn until nothing changes.
+The large star links every larger neighbour of a node to the smallest of its
+neighbours, the small star every smaller one. Both keep the components and
+shorten every path, so a chain of a thousand nodes takes a few rounds, not a
+thousand. Each round writes its edges to the shared checkpoint folder, so plans
+never grow and a lost executor only costs the current round.
 """
 
 from __future__ import annotations
@@ -17,47 +15,54 @@ from pyspark.sql import functions as F
 
 from ordwise import session
 
-MAX_ROUNDS = 200
+
+def _star(edges: DataFrame) -> DataFrame:
+    """(node, near, least): each pair with the smallest of the node and its neighbours."""
+    least = edges.groupBy("node").agg(F.min("near").alias("least"))
+    return edges.join(least, "node").withColumn("least", F.least("least", "node"))
+
+
+def _round(edges: DataFrame) -> DataFrame:
+    """One large star and one small star over edges (node, near), node > near."""
+    both = edges.unionByName(edges.select(F.col("near").alias("node"), F.col("node").alias("near")))
+    large = session.materialize(
+        _star(both).filter(F.col("near") > F.col("node"))
+        .select(F.col("near").alias("node"), F.col("least").alias("near")).distinct(), "large-star")
+    s = _star(large)
+    linked = s.filter(F.col("near") != F.col("least")).select(F.col("near").alias("node"), F.col("least").alias("near"))
+    return session.materialize(
+        linked.unionByName(s.select("node", F.col("least").alias("near"))).distinct(), "small-star")
+
+
+def connected(edges: DataFrame, a: str, b: str) -> DataFrame:
+    """(node, component) of every node in ``edges`` but the smallest of each component.
+
+    ``component`` is that smallest node. Rows with a NULL end or two equal
+    ends link nothing.
+    """
+    current = session.materialize(
+        edges.filter(F.col(a) != F.col(b))
+        .select(F.greatest(a, b).alias("node"), F.least(a, b).alias("near")).distinct(), "edges")
+    mark = [F.count(F.lit(1)), F.bit_xor(F.xxhash64("node", "near"))]
+    before, now = None, tuple(current.agg(*mark).first())
+    while now != before and now[0]:
+        current = _round(current)
+        before, now = now, tuple(current.agg(*mark).first())
+    return current.select("node", F.col("near").alias("component"))
 
 
 def id_components(edges: DataFrame) -> DataFrame:
-    """Component label per id: (cid, component), the smallest id reachable.
+    """Component label per customer id: (cid, component), the smallest id reachable.
 
-    ``edges`` holds (cid, mobile_number); rows with a NULL phone add the id
-    as a lone node. Only a phone held by two or more ids can join ids, so
-    labels spread over those phones' edges alone; every other id is its own
-    component and costs no round.
+    ``edges`` holds (cid, mobile_number). Ids that hold the same phone are
+    linked through the smallest of them; a NULL phone links nothing.
     """
-    session.checkpoint_root(edges.sparkSession)
-    nodes = session.materialize(edges.select("cid", "mobile_number").distinct(), "edges")
-    shared = (
-        nodes.filter(F.col("mobile_number").isNotNull())
-        .groupBy("mobile_number").agg(F.count(F.lit(1)).alias("_ids"))
-        .filter(F.col("_ids") > 1).select("mobile_number")
-    )
-    e = session.materialize(nodes.join(shared, "mobile_number", "left_semi"), "shared-edges")
-    ids = nodes.select("cid").distinct()
-    if e.limit(1).count() == 0:
-        return ids.withColumn("component", F.col("cid"))
-    labels = session.materialize(
-        e.select("cid").distinct().withColumn("component", F.col("cid")), "labels")
-    for _ in range(MAX_ROUNDS):
-        phone_label = e.join(labels, "cid").groupBy("mobile_number").agg(
-            F.min("component").alias("plabel"))
-        id_best = e.join(phone_label, "mobile_number").groupBy("cid").agg(
-            F.min("plabel").alias("best"))
-        new = session.materialize(
-            labels.join(id_best, "cid", "left")
-            .select("cid", F.least("component", F.coalesce("best", "component")).alias("component")),
-            "labels",
-        )
-        changed = new.join(labels.withColumnRenamed("component", "_old"), "cid") \
-            .filter(F.col("component") != F.col("_old")).limit(1).count()
-        labels = new
-        if changed == 0:
-            return ids.join(labels, "cid", "left").select(
-                "cid", F.coalesce("component", "cid").alias("component"))
-    raise RuntimeError("component labels did not settle")
+    held = edges.filter(F.col("mobile_number").isNotNull()).select("cid", "mobile_number").distinct()
+    first = held.groupBy("mobile_number").agg(F.min("cid").alias("_first"), F.count(F.lit(1)).alias("_ids"))
+    links = held.join(first.filter(F.col("_ids") > 1), "mobile_number").select("cid", "_first")
+    joined = connected(links, "cid", "_first").withColumnRenamed("node", "cid")
+    return edges.select("cid").distinct().join(joined, "cid", "left").withColumn(
+        "component", F.coalesce("component", "cid"))
 
 
 def component_sizes(edges: DataFrame) -> DataFrame:
