@@ -5,8 +5,9 @@ coordinates, packed eight to a byte, with two correction scalars: its length
 and its alignment (the inner product of the turned unit vector with its own
 sign code). From these, a query's inner product with a vector is estimated
 without bias, with an error that shrinks as one over the root of the
-dimension. Vectors whose upper bound reaches the k-th best lower bound are
-reranked with their original coordinates in double precision.
+dimension. The vectors with the best estimates are scored with their original
+coordinates in double precision, and so is every other whose upper bound
+reaches the k-th best of those scores.
 
 Queries meet all vectors in blocks: each task gets one block of queries and
 one of vectors and returns at most k rows per query, so no step holds all
@@ -32,7 +33,7 @@ from pyspark.sql import Window as W
 from ordwise import session
 from ordwise.tables import load
 
-VECTOR_BLOCK, QUERY_BLOCK = 16384, 256
+VECTOR_BLOCK, QUERY_BLOCK, QUERY_CHUNK = 16384, 2048, 128
 # standard deviations the true inner product may lie from its estimate
 DEVIATIONS = 3.5
 CODED = "vec_id long, embedding array<double>, code binary, length double, alignment double"
@@ -74,36 +75,50 @@ def _estimates(queries: np.ndarray, codes: np.ndarray) -> np.ndarray:
     padded = np.zeros((len(queries), codes.shape[1] * 8))
     padded[:, :dimension] = queries
     bits = np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1).astype(float)
-    tables = np.einsum("qbi,vi->qbv", padded.reshape(len(queries), -1, 8), bits).astype(np.float32)
+    tables = np.einsum("qbi,vi->bqv", padded.reshape(len(queries), -1, 8), bits).astype(np.float32)
     positive = np.zeros((len(queries), len(codes)), np.float32)
-    for byte in range(codes.shape[1]):
-        positive += tables[:, byte][:, codes[:, byte]]
-    return (2 * positive - queries.sum(axis=1, keepdims=True)) / math.sqrt(dimension)
+    for table, column in zip(tables, codes.T):
+        positive += np.take(table, column, axis=1)
+    positive *= 2
+    positive -= queries.sum(axis=1, keepdims=True)
+    return positive / np.float32(math.sqrt(dimension))
 
 
 def block_neighbours(queries: pd.DataFrame, vectors: pd.DataFrame, k: int) -> pd.DataFrame:
-    """The k nearest of one block of vectors to each query of one block."""
+    """The k nearest of one block of vectors to each query of one block.
+
+    The k best estimates are scored first. Their worst true score is a floor
+    that the k nearest reach, so only vectors whose upper bound reaches it
+    are scored too.
+    """
     found = []
     for dimension, q in queries.groupby(queries["embedding"].map(len)):
-        v = vectors[vectors["embedding"].map(len) == dimension]
+        v = vectors[vectors["embedding"].map(len) == dimension].sort_values("vec_id")
         if v.empty:
             continue
-        qx, vx = np.stack(q["embedding"]), np.stack(v["embedding"])
-        q_ids, v_ids = q["vec_id"].to_numpy(), v["vec_id"].to_numpy()
+        vx, v_ids = np.stack(v["embedding"]), v["vec_id"].to_numpy()
         codes = np.frombuffer(b"".join(v["code"]), np.uint8).reshape(len(v), -1)
         length, alignment = v["length"].to_numpy(), v["alignment"].to_numpy()
-        q_length = np.linalg.norm(qx, axis=1, keepdims=True)
-        estimate = _estimates(qx / q_length @ rotation(dimension), codes) * (length / alignment) * q_length
         off = np.sqrt(np.maximum(0, 1 - alignment**2)) / alignment * DEVIATIONS / math.sqrt(max(dimension - 1, 1))
-        margin = length * (off + 1e-5) * q_length
-        low = np.where(q_ids[:, None] == v_ids, -np.inf, estimate - margin)
-        least = np.partition(low, -k, axis=1)[:, -k] if len(v) > k else np.full(len(q), -np.inf)
-        near = (estimate + margin >= least[:, None]) & (q_ids[:, None] != v_ids)
-        for i, row in enumerate(near):
-            pick = np.flatnonzero(row)
-            score = (vx[pick] * qx[i]).sum(axis=1)
-            best = np.lexsort((v_ids[pick], -score))[:k]
-            found.append(pd.DataFrame({"query_id": q_ids[i], "vec_id": v_ids[pick][best], "score": score[best]}))
+        scale, margin = (length / alignment).astype(np.float32), (length * (off + 1e-5)).astype(np.float32)
+        for start in range(0, len(q), QUERY_CHUNK):
+            part = q.iloc[start:start + QUERY_CHUNK]
+            qx = np.stack(part["embedding"])
+            unit = qx / np.linalg.norm(qx, axis=1, keepdims=True)
+            estimate = _estimates(unit @ rotation(dimension), codes) * scale
+            for query_id, x, direction, row in zip(part["vec_id"], qx, unit, estimate):
+                own = slice(*np.searchsorted(v_ids, [query_id, query_id + 1]))
+                row[own] = -np.inf
+                best = np.argpartition(row, -k)[-k:] if len(row) > k else np.arange(len(row))
+                floor = (vx[best] @ direction)[row[best] > -np.inf].min(initial=np.inf) if len(row) > k else -np.inf
+                pick = np.flatnonzero((row + margin >= floor) & (row > -np.inf))
+                rough = vx[pick] @ direction
+                if len(pick) > k:  # rounding differs between products, so ties are settled below
+                    near = rough >= np.partition(rough, -k)[-k] - 1e-9 * length[pick]
+                    pick = pick[near]
+                score = (vx[pick] * x).sum(axis=1)
+                order = np.lexsort((v_ids[pick], -score))[:k]
+                found.append(pd.DataFrame({"query_id": query_id, "vec_id": v_ids[pick][order], "score": score[order]}))
     return pd.concat(found) if found else pd.DataFrame({"query_id": [], "vec_id": [], "score": []})
 
 
