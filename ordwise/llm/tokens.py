@@ -1,9 +1,10 @@
 """Token ids of whole texts, with each distinct word encoded once per process.
 
 Byte-pair tokenizers split text into words before they merge, and no word
-crosses the start of a run of white space. So a text's ids are those of its
-words in a row, and a word's ids can be remembered. A word here keeps the white
-space before it, which byte-level tokenizers encode too.
+crosses the start of a run of white space or the end of a run of letters. So a
+text's ids are those of its words in a row, and a word's ids can be remembered.
+A word here keeps the white space before it, which byte-level tokenizers encode
+too.
 """
 
 from __future__ import annotations
@@ -12,12 +13,14 @@ import functools
 import os
 import re
 from collections.abc import Iterable, Iterator
+from itertools import chain, filterfalse
+from struct import pack
 
-import numpy as np
-
-# U+001C to U+001F count as white space in Python, but not in the tokenizers
-WORD = re.compile(r"[^\S\x1c-\x1f]*[\S\x1c-\x1f]+|[^\S\x1c-\x1f]+")
-MOST_WORDS = 400_000
+# A word of Latin letters before a full stop or comma, or all up to white space.
+# U+001C to U+001F count as white space in Python, but not in the tokenizers.
+WORD = re.compile(
+    r"[^\S\x1c-\x1f]*+(?:[A-Za-zÀ-ÖØ-öø-ɏ]++(?=[.,])|[\S\x1c-\x1f]++)|[^\S\x1c-\x1f]++")
+MOST_WORDS = 800_000
 GROUP_CHARS = 1_000_000
 
 
@@ -38,14 +41,14 @@ class WordEncoder:
 
     def _group(self, texts: list[str]) -> list[bytes]:
         words = [WORD.findall(t) for t in texts]
-        new = set().union(*words).difference(self.known)
-        if len(self.known) + len(new) > MOST_WORDS:
-            self.known.clear()
-            new = set().union(*words)
-        new = list(new)
+        new = list(set(filterfalse(self.known.__contains__, chain.from_iterable(words))))
         for word, encoded in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-            self.known[word] = np.array(encoded.ids, "<u4").tobytes()
-        return [b"".join(map(self.known.__getitem__, w)) for w in words]
+            self.known[word] = pack(f"<{len(encoded)}I", *encoded.ids)
+        ids = [b"".join(map(self.known.__getitem__, w)) for w in words]
+        if len(self.known) > MOST_WORDS:  # the words met first are the frequent ones
+            for word in new:
+                del self.known[word]
+        return ids
 
     def encode(self, texts: Iterable[str | None]) -> Iterator[bytes]:
         """Ids of each text, NULL as empty. Texts are taken in groups of bounded length."""
