@@ -58,10 +58,10 @@ class _WordHashes(dict):
         return value
 
 
-_HASHES = _WordHashes()
+WORD_HASHES = _WordHashes()
 
 
-def _mixed(x: np.ndarray) -> np.ndarray:
+def mixed(x: np.ndarray) -> np.ndarray:
     x = (x ^ (x >> np.uint64(32))) * MIX
     return x ^ (x >> np.uint64(29))
 
@@ -69,11 +69,11 @@ def _mixed(x: np.ndarray) -> np.ndarray:
 def shingle_set(text: str | None) -> np.ndarray:
     """Sorted distinct hashes of the text's runs of SHINGLE words."""
     words = (text or "").encode().split()
-    h = np.fromiter(map(_HASHES.__getitem__, words), np.uint64, len(words))
+    h = np.fromiter(map(WORD_HASHES.__getitem__, words), np.uint64, len(words))
     runs = max(len(h) - SHINGLE + 1, min(len(h), 1))
     total = np.zeros(runs, np.uint64)
     for i in range(min(SHINGLE, len(h))):
-        total = _mixed(total + h[i:i + runs])
+        total = mixed(total + h[i:i + runs])
     return np.unique(total)
 
 
@@ -85,7 +85,7 @@ def band_hashes(shingles: np.ndarray, bands: int, rows: int) -> np.ndarray:
         least = np.minimum(least, (shingles[start:start + 4096] * turn[0] + turn[1]).min(axis=1))
     band = np.arange(bands, dtype=np.uint64)
     for row in least.reshape(bands, rows).T:
-        band = _mixed(band + row)
+        band = mixed(band + row)
     return band.view(np.int64)
 
 
