@@ -116,13 +116,15 @@ class _Lines(HTMLParser):
 
 
 def page_lines(html: str) -> list[tuple[str, int]]:
-    """(text, characters outside links) per line; furniture leaves empty lines."""
+    """(text, characters that count) per line: those outside links, or all inside a marked article."""
     parser = _Lines()
     parser.feed(html)
     parser.close()
     parser.end_line()
     marked = any(inside for text, _, inside in parser.lines if text)
-    return [(text, plain) if inside or not marked else ("", 0) for text, plain, inside in parser.lines]
+    if marked:
+        return [(text, len(text)) if inside else ("", 0) for text, _, inside in parser.lines]
+    return [(text, plain) for text, plain, _ in parser.lines]
 
 
 def main_text(html: str | None, window: int = WINDOW, peak_share: float = 0.2) -> str:
@@ -145,6 +147,8 @@ def main_text(html: str | None, window: int = WINDOW, peak_share: float = 0.2) -
             surge = i
         elif not total and surge is not None:
             if max(sums[surge:i]) >= least:
+                while not sizes[surge]:  # a window sees the article before it starts
+                    surge += 1
                 kept += [text for text, _ in lines[surge:i] if text]
             surge = None
     return "\n\n".join(kept)

@@ -127,17 +127,14 @@ def _shared(sets: list[np.ndarray]) -> np.ndarray:
 
 
 def links_within(ids: list[int], blocks: list[int], copies: list[int], texts: list[str],
-                 threshold: float) -> list[tuple[int, int, int]]:
-    """(doc_id, smallest doc_id reached, linked documents) among the documents of one or two blocks.
-
-    With two blocks, only pairs across them are compared.
-    """
+                 threshold: float, across: bool) -> list[tuple[int, int, int]]:
+    """(doc_id, smallest doc_id reached, linked documents) within a block, or ``across`` two blocks."""
     sets = [shingle_set(t) for t in texts]
     size, block, ids_ = np.array([len(s) for s in sets]), np.array(blocks), np.array(ids)
     shared = _shared(sets)
     linked = shared >= threshold * (size[:, None] + size - shared) - 1e-3
     np.fill_diagonal(linked, False)
-    if blocks and min(blocks) != max(blocks):
+    if across:
         linked &= block[:, None] != block
     reached, before = ids_.copy(), None
     while before is None or (reached != before).any():
@@ -152,9 +149,9 @@ def _verified(members: DataFrame, threshold: float) -> DataFrame:
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = (row for b in batches for i in range(0, b.num_rows, 256)
                 for row in zip(*(c.to_pylist() for c in b.slice(i, 256).columns)))
-        for _, group in itertools.groupby(rows, key=lambda r: r[:3]):
+        for (_, first, second), group in itertools.groupby(rows, key=lambda r: r[:3]):
             _, _, _, blocks, ids, copies, texts = zip(*group)
-            found = links_within(ids, blocks, copies, texts, threshold)
+            found = links_within(ids, blocks, copies, texts, threshold, first != second)
             yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in zip(*found)],
                                              ["doc_id", "reaches", "links"])
 

@@ -5,8 +5,8 @@ Each host's paths form a tree of segments. Level by level, variable segments
 wildcard ``*``, and sibling branches whose share of blocked labels does not
 differ significantly are merged into it too; a branch without labels cannot be
 shown to be similar and stays. What is left is a path template such as
-``/en/*``. A template is rejected when its labelled purity, smoothed towards
-the share over all labels, is high enough.
+``/en/*``. A template is rejected when its labelled purity is high enough, smoothed
+so that few labels can't decide and none leave it allowed.
 
 Labels may come with the urls; ``judge_urls`` takes those that host and path
 rules decide. Nodes are counted with partial aggregates, so a host with a
@@ -94,17 +94,12 @@ def path_templates(urls: DataFrame, depth: int = 3, *, repeats: float = 2.0, min
     return t.withColumn("template", F.concat("template", deeper)).drop("_segments")
 
 
-def template_purity(templated: DataFrame, weight: float = 5.0) -> DataFrame:
-    """Labels and smoothed purity per (host, template).
-
-    Purity is the blocked share of a template's labels, with ``weight`` more
-    labels at the share found over all labels.
-    """
-    share = templated.agg(F.avg("bad")).first()[0] or 0.0  # one number
+def template_purity(templated: DataFrame) -> DataFrame:
+    """Labels and purity per (host, template): the blocked share with one more label of either kind."""
     return (
         templated.groupBy("host", "template")
         .agg(F.count("bad").alias("template_labels"), F.coalesce(F.sum("bad"), F.lit(0)).alias("_bad"))
-        .withColumn("purity", (F.col("_bad") + weight * share) / (F.col("template_labels") + weight))
+        .withColumn("purity", (F.col("_bad") + 1) / (F.col("template_labels") + 2))
         .drop("_bad")
     )
 
