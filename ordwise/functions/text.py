@@ -70,13 +70,14 @@ def default_region(c: Column) -> Column:
 
 
 def _accent_table() -> tuple[str, str]:
-    """Precomposed Latin letters and the plain letter each decomposes to.
+    """Precomposed letters of any script and the plain letter each decomposes to.
 
-    Built by rule from Unicode canonical decomposition over the Latin blocks,
-    so that one ``translate`` removes accents without leaving the JVM.
+    Built by rule from Unicode canonical decomposition, so that one
+    ``translate`` removes accents without leaving the JVM. Only combining
+    accents count: vowel signs are letters in their scripts.
     """
     src, dst = [], []
-    blocks = [(0x00C0, 0x0250), (0x1E00, 0x1F00)]
+    blocks = [(0x00C0, 0x0600), (0x1E00, 0x2000)]
     for lo, hi in blocks:
         for cp in range(lo, hi):
             ch = chr(cp)
@@ -84,9 +85,8 @@ def _accent_table() -> tuple[str, str]:
             base = parts[0]
             if (
                 len(parts) > 1
-                and base.isascii()
                 and base.isalpha()
-                and all(unicodedata.category(p) == "Mn" for p in parts[1:])
+                and all("\u0300" <= p <= "\u036f" for p in parts[1:])
             ):
                 src.append(ch)
                 dst.append(base)
@@ -104,5 +104,5 @@ def fold_key(c: Column) -> Column:
     NULL stays NULL, a group of its own. A plain string, so groups and joins
     on it hash like any other string column.
     """
-    plain = F.regexp_replace(F.translate(c, _ACCENTED, _PLAIN), r"\p{Mn}+", "")
+    plain = F.regexp_replace(F.translate(c, _ACCENTED, _PLAIN), r"[\u0300-\u036F]+", "")
     return F.rtrim(F.lower(plain))

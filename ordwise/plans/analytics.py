@@ -160,7 +160,7 @@ def order_total_anomalies(orders: DataFrame, customers: DataFrame, threshold: fl
     norm is used once it has ``min_orders`` orders.
     """
     co = relational.customer_orders(orders, customers).filter(F.col("order_total").isNotNull()) \
-        .withColumn("_fold", fold_key(F.col("region"))) \
+        .withColumn("_fold", F.coalesce(fold_key(F.col("region")), F.lit("\0"))) \
         .withColumn("_x", F.log1p(F.greatest(F.col("order_total").cast("double"), F.lit(0.0))))
 
     def norm(keys, prefix):

@@ -45,11 +45,12 @@ class Inputs:
     ingestion_log: DataFrame
     customers: DataFrame
     orders: DataFrame
+    order_items: DataFrame | None = None
 
     @classmethod
     def from_tables(cls, t: Tables) -> "Inputs":
         return cls(t.customer_feed, t.order_line_feed, t.landed_files, t.ingestion_log,
-                   t.stored_customers, t.stored_orders)
+                   t.stored_customers, t.stored_orders, t.stored_order_items)
 
 
 def only_files(feed: DataFrame, files: DataFrame | None) -> DataFrame:
@@ -196,7 +197,11 @@ def plan_run(inp: Inputs, *, customers_only: bool = False, orders_only: bool = F
     """
     created_at = created_at or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
     files = ingest.loadable_files(inp.landed_files, inp.ingestion_log)
-    log_rows = ingest.ingestion_log_rows(inp.landed_files, inp.ingestion_log,
+    # a load of one feed logs that feed's files only, so the other's stay loadable
+    logged = inp.landed_files
+    if customers_only or orders_only:
+        logged = logged.filter(F.col("kind") == ("customers" if customers_only else "orders"))
+    log_rows = ingest.ingestion_log_rows(logged, inp.ingestion_log,
                                          inp.customer_feed, inp.order_line_feed)
     empty_dead = None
 
@@ -225,7 +230,8 @@ def plan_run(inp: Inputs, *, customers_only: bool = False, orders_only: bool = F
         orders = upsert.upsert_orders(inp.orders, stage.rolled, timeline_links,
                                       backfill_from=first_batch).select(*ORDER_COLUMNS)
         items, item_dead = order_items(stage)
-        items = audit_columns(items, created_at)
+        used = inp.order_items.agg(F.max("id")).first()[0] if inp.order_items is not None else None
+        items = audit_columns(items, created_at, first_id=(used or 0) + 1)
         dead = stage.dead.unionByName(item_dead)
         if cust_dead is not None:
             dead = cust_dead.unionByName(dead)
