@@ -26,6 +26,8 @@ customer holding their phone at the time they were loaded.
 
 from __future__ import annotations
 
+import datetime as dt
+
 import sys
 
 import pandas as pd
@@ -242,6 +244,7 @@ def upsert_orders(
     rolled: DataFrame,
     link_segments: DataFrame,
     backfill_from: int | None = None,
+    created_at: dt.datetime | None = None,
 ) -> DataFrame:
     """Merge per-file order roll-ups into the stored orders.
 
@@ -257,9 +260,10 @@ def upsert_orders(
     orders are linked, at insertion.
 
     Returns order_id, mobile_number, customer_id, order_date_time,
-    order_total and is_new.
+    order_total, created_at and is_new. New orders take ``created_at``, stored
+    ones keep theirs.
     """
-    st = stored.select(F.upper("order_id").alias("order_id"), "customer_id", *ORDER_FIELDS)
+    st = stored.select(F.upper("order_id").alias("order_id"), "customer_id", "created_at", *ORDER_FIELDS)
     seq = F.struct("batch_no", "file_name")
     versions = rolled.groupBy("order_id").agg(
         F.max_by(F.struct(*ORDER_FIELDS), seq).alias("last"),
@@ -269,6 +273,8 @@ def upsert_orders(
         "order_id",
         F.col("_in_stored").isNull().alias("is_new"),
         F.col("customer_id").alias("_stored_customer"),
+        F.when(F.col("_in_stored"), F.col("created_at")).otherwise(F.lit(created_at).cast("timestamp"))
+        .alias("created_at"),
         *[F.when(F.col("last").isNotNull(), F.col(f"last.{c}")).otherwise(F.col(c)).alias(c)
           for c in ORDER_FIELDS],
         F.col("first.batch_no").alias("_b0"),
@@ -296,7 +302,7 @@ def upsert_orders(
     return base.join(link, "order_id", "left").select(
         "order_id", "mobile_number",
         F.coalesce("_stored_customer", "_linked").alias("customer_id"),
-        "order_date_time", "order_total", "is_new",
+        "order_date_time", "order_total", "created_at", "is_new",
     )
 
 
@@ -305,12 +311,13 @@ def _order_phase_segments(stored: DataFrame, rolled: DataFrame, first_batch: int
 
     The phone an order has at the end of batch b (its last file in b, or
     earlier state) holds for the backfills of batches ``_s`` .. ``_e - 1``.
-    Stored orders start with their stored phone at ``first_batch``.
+    Stored orders without a customer start with their stored phone at
+    ``first_batch``; linked ones keep their link and need no start.
     """
     per_batch = rolled.groupBy("order_id", "batch_no").agg(
         F.max_by("mobile_number", "file_name").alias("mobile_number"))
-    initial = stored.select("order_id", F.lit(first_batch).cast("long").alias("batch_no"),
-                            "mobile_number", F.lit(0).alias("_rank"))
+    initial = stored.filter(F.col("customer_id").isNull()).select(
+        "order_id", F.lit(first_batch).cast("long").alias("batch_no"), "mobile_number", F.lit(0).alias("_rank"))
     steps = per_batch.select("order_id", "batch_no", "mobile_number", F.lit(1).alias("_rank")) \
         .unionByName(initial)
     w = Window.partitionBy("order_id").orderBy("batch_no", "_rank")

@@ -8,14 +8,16 @@ order items and dead letters, and appends its ingestion log rows last: the
 log is what marks a run complete, and files it logs as loaded are skipped by
 the next run.
 
-Order lines are written after their orders, and only orders that were
-rejected (an id over 64 characters) leave orphan items, which go to the dead
-letters instead of the items table.
+Each run builds on the tables and log of the last finished one (``next_run``).
+A run counts as finished once its log rows are written, so what a stopped run
+left behind is never read.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import functools
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -25,10 +27,12 @@ from ordwise import session
 from ordwise.operators import clean, relational, upsert
 from ordwise.operators.components import component_sizes
 from ordwise.plans import ingest, kpis
-from ordwise.sources.versions import write_and_read, write_version
-from ordwise.tables import Tables
+from ordwise.sources.files import read_feeds
+from ordwise.sources.versions import finished_versions, write_and_read, write_version
+from ordwise.tables import WAREHOUSE_SCHEMAS, Tables, init_tables
 
 ORDER_COLUMNS = ["order_id", "mobile_number", "customer_id", "order_date_time", "order_total"]
+STORED_ORDER_COLUMNS = [*ORDER_COLUMNS, "created_at"]
 CUSTOMER_COLUMNS = ["customer_id", "customer_name", "mobile_number", "region"]
 DEAD_LETTER_COLUMNS = ["stage", "source_file", "source_row", "record_key", "error", "raw_data"]
 ITEM_COLUMNS = ["source_file", "source_row", "order_id", "sku_id", "sku_count", "line_amount"]
@@ -67,7 +71,7 @@ def customer_stage(customer_feed: DataFrame, files: DataFrame | None) -> tuple[D
     """(valid records, dead letters of invalid records) of the chosen files."""
     recs = clean.customer_errors(clean.clean_customers(only_files(customer_feed, files), keep_raw=True))
     recs = session.materialize(recs, "customer-records")
-    valid = recs.filter(F.col("error").isNull()).drop("error", "raw_data")
+    valid = recs.filter(F.col("error").isNull()).drop("error")
     dead = recs.filter(F.col("error").isNotNull()).select(
         F.lit("customers").alias("stage"), F.col("file_name").alias("source_file"),
         F.col("line_no").alias("source_row"), F.col("customer_id").alias("record_key"),
@@ -75,16 +79,13 @@ def customer_stage(customer_feed: DataFrame, files: DataFrame | None) -> tuple[D
     return valid, dead
 
 
-def rejected_customers(valid: DataFrame, outcomes: DataFrame, customer_feed: DataFrame) -> DataFrame:
+def rejected_customers(valid: DataFrame, outcomes: DataFrame) -> DataFrame:
     """Dead letters of records the upsert refused (duplicate phone)."""
     refused = outcomes.filter(F.col("outcome") == "rejected").select("file_name", "line_no")
-    raw = clean.distinct_records(customer_feed, "line_no").select(
-        "file_name", "line_no", F.to_json(F.struct(*clean.CUSTOMER_RAW_FIELDS)).alias("raw_data"))
-    return refused.join(valid.select("file_name", "line_no", "customer_id"), ["file_name", "line_no"]) \
-        .join(raw, ["file_name", "line_no"]).select(
-            F.lit("customers").alias("stage"), F.col("file_name").alias("source_file"),
-            F.col("line_no").alias("source_row"), F.col("customer_id").alias("record_key"),
-            F.lit("duplicate_phone").alias("error"), "raw_data")
+    return refused.join(valid, ["file_name", "line_no"]).select(
+        F.lit("customers").alias("stage"), F.col("file_name").alias("source_file"),
+        F.col("line_no").alias("source_row"), F.col("customer_id").alias("record_key"),
+        F.lit("duplicate_phone").alias("error"), "raw_data")
 
 
 # ---------------------------------------------------------------- orders
@@ -95,7 +96,6 @@ class OrderStage:
     lines: DataFrame      # parsed lines, error NULL (parsing) or too_long
     rolled: DataFrame     # kept per-file order roll-ups
     dead: DataFrame       # dead letters of lines and orders
-    kept_ids: DataFrame   # order ids of kept roll-ups
 
 
 def order_stage(order_line_feed: DataFrame, files: DataFrame | None) -> OrderStage:
@@ -108,10 +108,9 @@ def order_stage(order_line_feed: DataFrame, files: DataFrame | None) -> OrderSta
     parsed = lines.filter(~parse_failed | F.col("error").isNull())
     rolled_all = relational.rollup_orders(parsed)
     too_long_id = F.length("order_id") > MAX_ORDER_ID
-    # Read by the order upsert (twice) and by the item check: written once.
+    # Read by the order upsert (twice) and the dead letters: written once.
     rolled_all = session.materialize(rolled_all, "rolled-orders")
     rolled = rolled_all.filter(~too_long_id)
-    kept_ids = rolled.select("order_id").distinct()
     line_dead = lines.filter(parse_failed).select(
         F.lit("orders").alias("stage"), F.col("file_name").alias("source_file"),
         F.col("record_no").alias("source_row"), F.col("order_id").alias("record_key"),
@@ -121,28 +120,24 @@ def order_stage(order_line_feed: DataFrame, files: DataFrame | None) -> OrderSta
         F.lit(None).cast("long").alias("source_row"), F.col("order_id").alias("record_key"),
         F.lit("too_long").alias("error"),
         F.to_json(F.struct("order_id", "mobile_number", "order_date_time", "order_total")).alias("raw_data"))
-    return OrderStage(parsed, rolled, line_dead.unionByName(order_dead), kept_ids)
+    return OrderStage(parsed, rolled, line_dead.unionByName(order_dead))
 
 
 def order_items(stage: OrderStage) -> tuple[DataFrame, DataFrame]:
     """(items, dead letters) from parsed lines.
 
-    A line too long for the items table, or whose order was rejected, is a
-    dead letter; every other line is an item, with no deduplication.
+    A line too long for the items table is a dead letter. That covers the lines
+    of rejected orders, as only an order with too long an id is rejected. Every
+    other line is an item, with no deduplication.
     """
     lines = stage.lines
-    kept = stage.kept_ids.withColumn("_kept", F.lit(True))
-    j = lines.join(kept, "order_id", "left")
-    orphan = F.col("order_id").isNotNull() & F.col("_kept").isNull()
-    error = F.when(F.col("error") == "too_long", "too_long").when(orphan, "orphan")
-    j = j.withColumn("_item_error", error)
-    items = j.filter(F.col("_item_error").isNull()).select(
+    items = lines.filter(F.col("error").isNull()).select(
         F.col("file_name").alias("source_file"), F.col("record_no").alias("source_row"),
         "order_id", "sku_id", "sku_count", F.col("total_amount").alias("line_amount"), "batch_no")
-    dead = j.filter(F.col("_item_error").isNotNull()).select(
+    dead = lines.filter(F.col("error").isNotNull()).select(
         F.lit("order_items").alias("stage"), F.col("file_name").alias("source_file"),
         F.col("record_no").alias("source_row"), F.col("order_id").alias("record_key"),
-        F.col("_item_error").alias("error"), "raw_data")
+        "error", "raw_data")
     return items, dead
 
 
@@ -203,6 +198,9 @@ def plan_run(inp: Inputs, *, customers_only: bool = False, orders_only: bool = F
         logged = logged.filter(F.col("kind") == ("customers" if customers_only else "orders"))
     log_rows = ingest.ingestion_log_rows(logged, inp.ingestion_log,
                                          inp.customer_feed, inp.order_line_feed)
+    last_id = inp.ingestion_log.agg(F.max("id")).first()[0] or 0
+    log_rows = log_rows.withColumn(  # one row per landed file
+        "id", F.row_number().over(Window.orderBy("source_file")) + F.lit(last_id).cast("long"))
     empty_dead = None
 
     if orders_only:
@@ -213,13 +211,13 @@ def plan_run(inp: Inputs, *, customers_only: bool = False, orders_only: bool = F
         valid, cust_dead = customer_stage(inp.customer_feed, files)
         up = upsert.upsert_customers(inp.customers, valid)
         customers, outcomes = up["customers"], up["outcomes"]
-        cust_dead = cust_dead.unionByName(rejected_customers(valid, outcomes, inp.customer_feed))
+        cust_dead = cust_dead.unionByName(rejected_customers(valid, outcomes))
         # Customer-scale, and read twice by the order linking: written once.
         timeline_links = session.materialize(upsert.holder_segments(up["timeline"]), "holders") \
             if link_live else static_links(inp.customers)
 
     if customers_only:
-        orders = inp.orders.select(*ORDER_COLUMNS)
+        orders = inp.orders.select(*STORED_ORDER_COLUMNS)
         items = None
         dead = cust_dead
     else:
@@ -227,8 +225,8 @@ def plan_run(inp: Inputs, *, customers_only: bool = False, orders_only: bool = F
         first_batch = None
         if link_live:
             first_batch = inp.landed_files.agg(F.min("batch_no")).first()[0]
-        orders = upsert.upsert_orders(inp.orders, stage.rolled, timeline_links,
-                                      backfill_from=first_batch).select(*ORDER_COLUMNS)
+        orders = upsert.upsert_orders(inp.orders, stage.rolled, timeline_links, backfill_from=first_batch,
+                                      created_at=created_at).select(*STORED_ORDER_COLUMNS)
         items, item_dead = order_items(stage)
         used = inp.order_items.agg(F.max("id")).first()[0] if inp.order_items is not None else None
         items = audit_columns(items, created_at, first_id=(used or 0) + 1)
@@ -283,6 +281,81 @@ def warehouse_run(spark: SparkSession, inp: Inputs, out_dir: str, as_of: dt.date
     return written
 
 
+class Warehouse:
+    """The tables of a warehouse folder as its last finished run left them.
+
+    A run writes one version of each table under a common name, its log rows
+    last. Versions whose run has no finished log version are ignored.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str) -> None:
+        self.spark, self.folder = spark, folder.rstrip("/")
+        self.runs = finished_versions(spark, f"{self.folder}/ingestion_log")
+        if not self.runs:
+            raise ValueError(f"{folder} holds no finished run; start it with init_tables")
+
+    def _read(self, name: str, runs: list[str]) -> DataFrame:
+        return self.spark.read.schema(WAREHOUSE_SCHEMAS[name]).parquet(*[f"{self.folder}/{name}/v={r}" for r in runs])
+
+    def current(self, name: str) -> DataFrame:
+        """A table that each run writes whole: ``customers`` or ``orders``."""
+        return self._read(name, self.runs[-1:])
+
+    def appended(self, name: str) -> DataFrame:
+        """A table that each run adds rows to: items, dead letters or the log."""
+        written = set(finished_versions(self.spark, f"{self.folder}/{name}"))
+        return self._read(name, [r for r in self.runs if r in written])
+
+    def new_run(self) -> str:
+        """A version name that sorts after all finished runs and that no other attempt uses."""
+        return f"{int(self.runs[-1].split('-')[0]) + 1:09d}-{uuid.uuid4().hex[:12]}"
+
+
+def next_run(spark: SparkSession, folder: str, customer_feed: DataFrame, order_line_feed: DataFrame,
+             landed_files: DataFrame, created_at: dt.datetime) -> Warehouse:
+    """Load what no earlier run of the warehouse in ``folder`` has loaded; return the new state."""
+    before = Warehouse(spark, folder)
+    inp = Inputs(customer_feed, order_line_feed, landed_files, before.appended("ingestion_log"),
+                 before.current("customers"), before.current("orders"), before.appended("order_items"))
+    commit_run(spark, plan_run(inp, created_at=created_at), before.folder, before.new_run(), created_at)
+    return Warehouse(spark, folder)
+
+
+def resumed_runs(spark: SparkSession, t: Tables, folder: str, starts: list[dt.datetime]) -> Warehouse:
+    """Bring the stored tables into ``folder`` and run once at each start, over what had landed by then."""
+    init_tables(spark, folder, {"customers": t.stored_customers, "orders": t.stored_orders,
+                                "order_items": t.stored_order_items, "ingestion_log": t.ingestion_log})
+    for start in starts:
+        landed = t.landed_files.filter(F.col("landed_at") < F.lit(start).cast("timestamp"))
+        state = next_run(spark, folder, t.customer_feed, t.order_line_feed, landed, start)
+    return state
+
+
+def kpi_rows(state: Warehouse, as_of: dt.datetime) -> DataFrame:
+    """The four KPIs and the table sizes as rows of (kpi, item, metric_value)."""
+    c, o = state.current("customers"), state.current("orders")
+    parts = [
+        ("repeat_customers", kpis.repeat_customers(o, c), "customer_id", "orders_count"),
+        ("monthly_trends", kpis.monthly_trends(o), "month", "total_orders"),
+        ("regional_revenue", kpis.regional_revenue(o, c), "region", "total_revenue"),
+        ("top_spenders", kpis.top_spenders(o, c, as_of), "customer_name", "total_spent"),
+    ]
+    rows = [df.select(F.lit(kpi).alias("kpi"), F.col(item).alias("item"), F.col(value).cast(kpis.MONEY)
+                      .alias("metric_value")) for kpi, df, item, value in parts]
+    rows += [df.agg(F.count(F.lit(1)).cast(kpis.MONEY).alias("metric_value")).select(
+        F.lit(name).alias("kpi"), F.lit(None).cast("string").alias("item"), "metric_value")
+        for name, df in [("customers", c), ("orders", o), ("order_items", state.appended("order_items"))]]
+    return functools.reduce(DataFrame.unionByName, rows)
+
+
+def first_load(spark: SparkSession, landed_files: DataFrame, landing: str, folder: str,
+               as_of: dt.datetime) -> DataFrame:
+    """Start a warehouse in ``folder``, load the files under ``landing`` and report the KPIs."""
+    init_tables(spark, folder)
+    customer_feed, order_line_feed = read_feeds(spark, landed_files, landing)
+    return kpi_rows(next_run(spark, folder, customer_feed, order_line_feed, landed_files, as_of), as_of)
+
+
 # ------------------------------------------------------------ maintenance
 
 
@@ -339,7 +412,14 @@ def _setup(spark: SparkSession, root: str, job: str):
 
 def run_warehouse_run(spark: SparkSession, root: str) -> DataFrame:
     spark, inp, out = _setup(spark, root, "warehouse_run")
-    return warehouse_run(spark, inp, out, RUN_AS_OF, created_at=RUN_AS_OF)["orders"]
+    return warehouse_run(spark, inp, out, RUN_AS_OF, created_at=RUN_AS_OF)["orders"].select(*ORDER_COLUMNS)
+
+
+def run_resumed_warehouse_runs(spark: SparkSession, root: str) -> DataFrame:
+    """The orders after two runs, the second building on what the first one stored."""
+    spark = session.prepare(spark)
+    starts = [dt.datetime(2026, 2, 15), RUN_AS_OF]
+    return resumed_runs(spark, Tables(spark, root), session.new_work_dir(spark, "warehouse"), starts).current("orders")
 
 
 def run_load_customer_batches(spark: SparkSession, root: str) -> DataFrame:
@@ -351,7 +431,7 @@ def run_load_customer_batches(spark: SparkSession, root: str) -> DataFrame:
 def run_load_order_batches(spark: SparkSession, root: str) -> DataFrame:
     spark, inp, out = _setup(spark, root, "load_order_batches")
     result = plan_run(inp, orders_only=True, link_live=False, created_at=RUN_AS_OF)
-    return commit_run(spark, result, out, created_at=RUN_AS_OF)["orders"]
+    return commit_run(spark, result, out, created_at=RUN_AS_OF)["orders"].select(*ORDER_COLUMNS)
 
 
 def run_dead_letter(spark: SparkSession, root: str) -> DataFrame:

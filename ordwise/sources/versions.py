@@ -25,6 +25,13 @@ def write_version(df: DataFrame, table_dir: str, version: str | None = None) ->
     return path
 
 
+def finished_versions(spark: SparkSession, table_dir: str) -> list[str]:
+    """Names of the table's completely written versions, in ascending order."""
+    marks = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{table_dir.rstrip('/')}/v=*/_SUCCESS")
+    found = marks.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(marks)
+    return sorted(status.getPath().getParent().getName()[len("v="):] for status in found or [])
+
+
 def write_and_read(spark: SparkSession, df: DataFrame, table_dir: str,
                    version: str | None = None) -> DataFrame:
     """Write a version and return it read back, which also cuts the lineage."""

@@ -10,6 +10,7 @@ requests (``customer_requests``).
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 CUSTOMER_FEED = "customer_feed"
@@ -109,13 +110,25 @@ WAREHOUSE_SCHEMAS = {
     "customers": CUSTOMERS_SCHEMA,
     "orders": T.StructType(ORDERS_SCHEMA.fields + [T.StructField("created_at", T.TimestampType())]),
     "order_items": ORDER_ITEMS_SCHEMA,
-    "ingestion_log": INGESTION_LOG_SCHEMA,
     "dead_letter": DEAD_LETTER_SCHEMA,
+    "ingestion_log": INGESTION_LOG_SCHEMA,
 }
 
 
-def init_tables(spark: SparkSession, out_dir: str) -> dict[str, str]:
-    """Start a warehouse: one empty, typed first version of each table.
+def _typed(spark: SparkSession, schema: T.StructType, rows: DataFrame | None) -> DataFrame:
+    """``rows`` with exactly the columns of ``schema``, NULL where they have none."""
+    if rows is None:
+        return spark.createDataFrame([], schema)
+    return rows.select(*[(F.col(f.name) if f.name in rows.columns else F.lit(None)).cast(f.dataType).alias(f.name)
+                         for f in schema])
+
+
+def init_tables(spark: SparkSession, out_dir: str,
+                tables: dict[str, DataFrame] | None = None) -> dict[str, str]:
+    """Start a warehouse: a typed first version of each table.
+
+    Tables start empty, or with the rows given for them in ``tables``. The
+    log comes last, as its version marks the warehouse as ready.
 
     Each table is a folder of versions under ``out_dir``; the first version
     goes to a new folder, so nothing existing is overwritten or removed.
@@ -124,6 +137,6 @@ def init_tables(spark: SparkSession, out_dir: str) -> dict[str, str]:
     from ordwise.sources.versions import write_version
 
     return {
-        name: write_version(spark.createDataFrame([], schema), f"{out_dir}/{name}", "000000000")
+        name: write_version(_typed(spark, schema, (tables or {}).get(name)), f"{out_dir}/{name}", "000000000")
         for name, schema in WAREHOUSE_SCHEMAS.items()
     }

@@ -21,6 +21,7 @@ TABLES = [
     "stored_customers",
     "stored_orders",
     "customer_requests",
+    "stored_order_items",
 ]
 
 

@@ -167,11 +167,12 @@ def first_run(spark, odd_inputs):
 
 
 def test_rerun_with_its_log_changes_nothing(spark, odd_inputs, first_run):
-    log = odd_inputs.ingestion_log.select("source_file", "file_checksum", "status").unionByName(
-        first_run["ingestion_log"].select("source_file", "file_checksum", "status"))
+    columns = ["id", "source_file", "file_checksum", "status"]
+    log = odd_inputs.ingestion_log.select(*columns).unionByName(first_run["ingestion_log"].select(*columns))
+    assert log.select("id").distinct().count() == log.count()
     again = warehouse.Inputs(
         odd_inputs.customer_feed, odd_inputs.order_line_feed, odd_inputs.landed_files,
-        log.withColumn("id", F.lit(0)), first_run["customers"], first_run["orders"])
+        log, first_run["customers"], first_run["orders"])
     result = warehouse.plan_run(again, link_live=True)
     assert result.log_rows.filter(F.col("status") == "loaded").count() == 0
     assert result.orders.exceptAll(first_run["orders"]).count() == 0
@@ -182,10 +183,8 @@ def test_rerun_with_its_log_changes_nothing(spark, odd_inputs, first_run):
 def test_run_keeps_stored_orders_and_links(spark, odd_inputs, first_run):
     stored = odd_inputs.orders.select(F.upper("order_id").alias("order_id"),
                                       F.col("customer_id").alias("was"))
-    joined = stored.join(first_run["orders"], "order_id", "left")
-    assert joined.filter(F.col("mobile_number").isNull() & F.col("customer_id").isNull()
-                         & F.col("order_total").isNull()).count() <= stored.count()
-    assert joined.filter(F.col("order_id").isNull()).count() == 0
+    assert stored.join(first_run["orders"], "order_id", "left_anti").count() == 0
+    joined = stored.join(first_run["orders"], "order_id")
     assert joined.filter(F.col("was").isNotNull() & (F.col("was") != F.col("customer_id"))).count() == 0
     assert first_run["orders"].groupBy("order_id").count().filter("count > 1").count() == 0
 
@@ -227,6 +226,10 @@ def test_phone_holder_history_matches_model(spark, odd_inputs, odd_model):
     for phone, events in changes.items():
         for batch, holder in events:
             assert model.holder_at(snapshots, batch, phone) == holder
+    for batch, holders in snapshots.items():  # no change is missing
+        for phone, holder in holders.items():
+            known = max((e for e in changes[phone] if e[0] <= batch), key=lambda e: e[0])
+            assert known[1] == holder
 
 
 def test_init_tables_writes_empty_typed_tables(spark):
