@@ -69,9 +69,9 @@ def test_large_clusters_are_compared_across_blocks(spark, rows, monkeypatch):
     assert {tuple(r) for r in near_duplicates.near_duplicates(documents(spark, rows)).collect()} == whole
 
 
-@pytest.mark.parametrize("tries", [1, 8])
-def test_no_lines_that_stay_match(spark, rows, tries, monkeypatch):
-    monkeypatch.setattr(line_duplicates, "TRIES", tries)
+@pytest.mark.parametrize("slots", [1, 1 << 18])
+def test_no_lines_that_stay_match(spark, rows, slots, monkeypatch):
+    monkeypatch.setattr(line_duplicates, "RARITY_SLOTS", slots)
     gone = {r.doc_id: set(r.removed) for r in line_duplicates.repeated_lines(documents(spark, rows)).collect()}
     seen = []
     for i, _, _, text in rows:
