@@ -88,7 +88,7 @@ def test_no_lines_that_stay_match(spark, rows, slots, monkeypatch):
 
 
 def test_line_removal_keeps_other_columns(spark, rows):
-    docs = documents(spark, rows)
+    docs = documents(spark, rows).withColumnsRenamed({"size": "removed", "copies": "_doc"})
     out = line_duplicates.without_repeated_lines(docs)
     assert out.columns == [*docs.columns, "lines_removed"]
     assert out.count() == len(rows)
