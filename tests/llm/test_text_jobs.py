@@ -77,7 +77,7 @@ def test_no_lines_that_stay_match(spark, rows, slots, monkeypatch):
     for i, _, _, text in rows:
         for number, line in enumerate((text or "").split("\n")):
             words = set(line.encode().split())
-            if len(words) < 4:
+            if not words:
                 assert number not in gone.get(i, ())
                 continue
             similar = [stays for other, stays in seen if len(words & other) >= 0.8 * len(words | other)]
@@ -87,6 +87,13 @@ def test_no_lines_that_stay_match(spark, rows, slots, monkeypatch):
     assert gone
 
 
+def test_short_and_unspaced_lines_go_where_they_repeat(spark):
+    texts = ["All rights reserved.\n\n版权所有不得转载\nNext page", "reserved. All rights\n\n版权所有不得转载\nNext part"]
+    docs = documents(spark, [(i, "en", "s", text) for i, text in enumerate(texts)])
+    left = {r.doc_id: r.text for r in line_duplicates.without_repeated_lines(docs).collect()}
+    assert left == {0: texts[0], 1: "\nNext part"}
+
+
 def test_line_removal_keeps_other_columns(spark, rows):
     docs = documents(spark, rows).withColumnsRenamed({"size": "removed", "copies": "_doc"})
     out = line_duplicates.without_repeated_lines(docs)
