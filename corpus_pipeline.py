@@ -22,8 +22,9 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, tables_dir: str) -
 
 
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Take lines that repeat an earlier line out of the texts; every document stays."""
-    left = line_duplicates.without_repeated_lines(docs)
+    """Take out lines that repeat an earlier line, and documents left without a word by that."""
+    left = line_duplicates.without_repeated_lines(docs).filter(
+        (F.col("lines_removed") == 0) | F.col("text").rlike(r"\S"))
     return left.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(docs.columns)
 
 

@@ -10,6 +10,7 @@ import zlib
 import numpy as np
 import pytest
 
+import corpus_pipeline
 from ordwise.llm import line_duplicates, mixing, near_duplicates, packing, text_quality, token_files, tokens
 
 DOCS = "doc_id long, lang string, source string, text string, n_chars long, size string, copies int"
@@ -94,6 +95,14 @@ def test_short_and_unspaced_lines_go_where_they_repeat(spark):
     assert left == {0: texts[0], 1: "\nNext part"}
 
 
+def test_pipeline_leaves_out_documents_of_repeated_lines_alone(spark):
+    texts = ["One line of the text\n\nand another one", "and another one\n \nOne line of the text", " \n", None, "New words"]
+    docs = documents(spark, [(i, "en", "s", text) for i, text in enumerate(texts)])
+    left = corpus_pipeline.remove_repeated_lines(spark, docs, "")
+    assert {r.doc_id: r.text for r in left.collect()} == {0: texts[0], 2: " \n", 3: None, 4: "New words"}
+    assert left.columns == docs.columns
+
+
 def test_line_removal_keeps_other_columns(spark, rows):
     docs = documents(spark, rows).withColumnsRenamed({"size": "removed", "copies": "_doc"})
     out = line_duplicates.without_repeated_lines(docs)
