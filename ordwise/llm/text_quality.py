@@ -1,12 +1,10 @@
-"""Document quality: base text rules, then language-specific perplexity bands.
+"""Document quality: base text rules, then a bound on perplexity per language.
 
-A model per language is estimated from the characters of all documents (see
-``char_model``): tasks count n-grams, Spark adds the counts up, and each
-language's model is stored in a file of the shared checkpoint folder. Tasks load
-the models of the languages they meet. Every document's log perplexity is then
-held against its language's band, the median of documents that pass the base
-rules plus or minus a multiple of their spread. Text above the band is noise,
-text below it is repetitive.
+Every document's log perplexity, by the words and word pairs of all other documents
+of its language (see ``word_model``), is held against its language's bound: the median
+of documents that pass the base rules plus a multiple of their spread. Text above it is
+noise, or not in its language. There is no lower bound: a text that others repeat is
+well known, not bad, and text that repeats itself fails the base rules.
 
 A NULL text counts as empty and fails the base rules. A NULL language is a
 language of its own. Repeated rows are counted and judged alike. An empty table
@@ -15,7 +13,6 @@ gives an empty result.
 
 from __future__ import annotations
 
-import functools
 from collections.abc import Iterator
 
 import numpy as np
@@ -24,15 +21,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ordwise import session
-from ordwise.llm import store
-from ordwise.llm.char_model import CharacterModel, grouped, ngrams
+from ordwise.llm.word_model import log_perplexities
 from ordwise.tables import load
 
-COUNTS = "lang string, gram long, n long"
 RULES = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
-SCORED = "row long, doc_id long, lang string, " + ", ".join(f"{c} long" for c in RULES) + ", log_perplexity double"
+SCORED = "row long, doc_id long, lang string, " + ", ".join(f"{c} long" for c in RULES)
 SPACES, SYMBOLS = " \t\n\v\f\r", "#*$%&|<>"
-HELD_GRAMS = 4_000_000
 
 
 def text_rules(text: str) -> tuple[int, int, int, int, int]:
@@ -53,99 +47,35 @@ def text_rules(text: str) -> tuple[int, int, int, int, int]:
             len(lines) - len(set(lines)), repeated)
 
 
-def _by_language(batch: pa.RecordBatch, key: str) -> dict[str | None, list[tuple[str, int]]]:
-    """(text, row in the batch) by the value of column ``key``."""
-    found: dict[str | None, list[tuple[str, int]]] = {}
-    for row, (k, text) in enumerate(zip(batch[key].to_pylist(), batch["text"])):
-        found.setdefault(k, []).append((text.as_py() or "", row))
-    return found
-
-
-def count_ngrams(docs: DataFrame) -> DataFrame:
-    """lang, gram, n over all texts, added up within tasks before the shuffle."""
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held: dict[str | None, tuple[np.ndarray, np.ndarray]] = {}
-
-        def rows(lang: str | None) -> pa.RecordBatch:
-            grams, n = held.pop(lang)
-            return pa.RecordBatch.from_pydict({
-                "lang": pa.array([lang] * len(grams), pa.string()), "gram": grams.astype(np.int64), "n": n})
-
-        for batch in batches:
-            for lang, texts in _by_language(batch, "lang").items():
-                for group in grouped(texts):
-                    grams, n = np.unique(ngrams([t for t, _ in group])[0], return_counts=True)
-                    if lang in held:
-                        grams, at = np.unique(np.concatenate([held[lang][0], grams]), return_inverse=True)
-                        n = np.bincount(at, np.concatenate([held[lang][1], n])).astype(np.int64)
-                    held[lang] = grams, n
-                    if sum(len(g) for g, _ in held.values()) > HELD_GRAMS:
-                        yield from map(rows, list(held))
-        yield from map(rows, list(held))
-
-    return docs.select("lang", "text").mapInArrow(count, COUNTS).groupBy("lang", "gram").agg(F.sum("n").alias("n"))
-
-
-def train_models(docs: DataFrame, folder: str) -> DataFrame:
-    """One model file per language of ``docs`` (lang, text): lang, model."""
-    store.make_folder(folder)
-
-    def estimate(key: tuple, counts: pa.Table) -> pa.Table:
-        name = store.new_name(folder, "model", ".npz")
-        model = CharacterModel.estimate(counts["gram"].to_numpy().astype(np.uint32), counts["n"].to_numpy())
-        fs, path = store.locate(name)
-        with fs.open_output_stream(path, compression=None) as out:
-            out.write(model.to_bytes())
-        return pa.table({"lang": pa.array([key[0].as_py()], pa.string()), "model": [name]})
-
-    return session.materialize(
-        count_ngrams(docs).groupBy("lang").applyInArrow(estimate, "lang string, model string"), "language-models")
-
-
-@functools.lru_cache(maxsize=8)
-def _model(name: str) -> CharacterModel:
-    fs, path = store.locate(name)
-    with fs.open_input_file(path) as f:
-        return CharacterModel.from_bytes(f.read())
-
-
-def score(docs: DataFrame, models: DataFrame) -> DataFrame:
-    """Base rule values and log perplexity per row of ``docs`` (doc_id, lang, text).
+def score(docs: DataFrame) -> DataFrame:
+    """Base rule values and log perplexity per row of ``docs`` (doc_id, lang, text), 0 for texts without words.
 
     ``row`` is a hash of doc_id and text, by which rows can be found again.
     """
-    m = models.withColumnRenamed("lang", "_lang")
-    known = docs.select(F.xxhash64("doc_id", "text").alias("row"), F.col("doc_id").cast("long"), "lang", "text").join(
-        m, F.col("lang").eqNullSafe(F.col("_lang")), "left")
+    named = docs.select(F.xxhash64("doc_id", "text").alias("row"), F.col("doc_id").cast("long"), "lang", "text")
 
     def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            log_p = np.zeros(batch.num_rows)
-            for name, texts in _by_language(batch, "model").items():
-                for group in grouped(texts if name else []):
-                    log_p[[row for _, row in group]] = _model(name).log_perplexities([t for t, _ in group])
             rules = [text_rules(t.as_py() or "") for t in batch["text"]]
             yield pa.RecordBatch.from_arrays(
                 [batch["row"], batch["doc_id"], batch["lang"],
-                 *(pa.array(c, pa.int64()) for c in (zip(*rules) if rules else [[]] * len(RULES))), pa.array(log_p)],
-                ["row", "doc_id", "lang", *RULES, "log_perplexity"])
+                 *(pa.array(c, pa.int64()) for c in (zip(*rules) if rules else [[]] * len(RULES)))],
+                ["row", "doc_id", "lang", *RULES])
 
-    return known.select("row", "doc_id", "lang", "text", "model").mapInArrow(judge, SCORED)
+    return named.mapInArrow(judge, SCORED).join(log_perplexities(named), "row", "left").fillna(0.0, "log_perplexity")
 
 
 def judge_documents(docs: DataFrame, spread: float = 4.5, topic_chars: int = 4096) -> DataFrame:
-    """Rule values, base_failed, log perplexity, its language's band, and kept.
+    """Rule values, base_failed, log perplexity, its language's bound, and kept.
 
-    The band is the language's median plus or minus ``spread`` standard
+    The bound is the language's median plus ``spread`` standard
     deviations. A mean over n characters scatters by one over the root of n,
     and documents differ among each other as much as stretches of
-    ``topic_chars`` characters do, so the band is wider for short texts. The
-    deviation is taken from the quartile on its side, which outliers don't move.
+    ``topic_chars`` characters do, so the bound is higher for short texts. The
+    deviation is taken from the upper quartile, which outliers don't move.
     """
-    folder = session.new_work_dir(docs.sparkSession, "language-models")
     failed = (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
-    scored = session.materialize(score(docs, train_models(docs, folder)).withColumn("base_failed", failed), "scored")
+    scored = session.materialize(score(docs).withColumn("base_failed", failed), "scored")
 
     def per_language(df: DataFrame, **values) -> DataFrame:
         return df.filter(~F.col("base_failed")).groupBy(F.col("lang").alias("_lang")).agg(
@@ -157,11 +87,10 @@ def judge_documents(docs: DataFrame, spread: float = 4.5, topic_chars: int = 409
     centred = known(scored, per_language(scored, _middle=F.percentile_approx("log_perplexity", 0.5, 10_000))) \
         .withColumn("_unit", F.sqrt(1 / F.greatest("word_chars", F.lit(1)) + 1 / F.lit(topic_chars)))
     deviation = (F.col("log_perplexity") - F.col("_middle")) / F.col("_unit")
-    quartiles = per_language(centred, _q=F.percentile_approx(deviation, [0.25, 0.75], 10_000))
+    quartiles = per_language(centred, _q=F.percentile_approx(deviation, 0.75, 10_000))
     reach = F.lit(spread / 0.6745) * F.col("_unit")
-    judged = known(centred, quartiles).withColumns({
-        "lowest": F.col("_middle") + reach * F.col("_q")[0], "highest": F.col("_middle") + reach * F.col("_q")[1]})
-    kept = ~F.col("base_failed") & F.col("log_perplexity").between(F.col("lowest"), F.col("highest"))
+    judged = known(centred, quartiles).withColumn("highest", F.col("_middle") + reach * F.col("_q"))
+    kept = ~F.col("base_failed") & (F.col("log_perplexity") > 0) & (F.col("log_perplexity") <= F.col("highest"))
     return judged.drop("_middle", "_unit", "_q").withColumn("kept", F.coalesce(kept, F.lit(False)))
 
 
@@ -175,4 +104,4 @@ def run_judge_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Whether each stored document is kept, and why."""
     docs = load(spark, tables_dir, "documents").select("doc_id", "lang", "text")
     return judge_documents(docs).select(
-        "doc_id", *RULES, "base_failed", "kept", "lang", "log_perplexity", "lowest", "highest")
+        "doc_id", *RULES, "base_failed", "kept", "lang", "log_perplexity", "highest")

@@ -1,0 +1,79 @@
+"""How well each text fits the words and word pairs of all other texts of its language.
+
+Texts are cut into words, with the symbols that stick to their end, and into single
+characters where a script is written without spaces; upper and lower case differ.
+Words and pairs of neighbours count under 64-bit hashes that include the language, in
+a table that grows with the texts. Texts are scored by joining their own words and
+pairs to it, so no task holds the model.
+
+A text's own counts are taken off before it is scored: what no other text has counts
+as never seen, however often the text repeats it.
+"""
+
+from __future__ import annotations
+
+import re
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+import xxhash
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from ordwise import session
+from ordwise.llm.near_duplicates import WORD_HASHES, mixed
+
+UNSPACED = "฀-໿က-႟ក-៿぀-ヿ㐀-鿿豈-﫿\U00020000-\U0003ffff"
+PIECES = re.compile(rf"[^\W{UNSPACED}]+[^\w\s.,;:!?'\"()-]*|[{UNSPACED}]")
+UNSEEN = 0.5  # what a word or pair of no other text counts as
+BATCH_GRAMS = 500_000
+
+
+def grams(text: str, lang: str | None) -> np.ndarray:
+    """Hashes of the text's words and of its pairs of neighbours."""
+    words = PIECES.findall(text)
+    h = np.fromiter(map(WORD_HASHES.__getitem__, words), np.uint64, len(words))
+    h = mixed(h + np.uint64(xxhash.xxh3_64_intdigest(lang) if lang is not None else 1))
+    return np.concatenate([h, mixed(h[:-1] + mixed(h[1:]))]).view(np.int64)
+
+
+def gram_counts(docs: DataFrame) -> DataFrame:
+    """row, gram and n for every different word and pair of each of ``docs`` (row, lang, text)."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, size = [], 0
+
+        def joined() -> pa.RecordBatch:
+            rows, found, n = zip(*held)
+            return pa.RecordBatch.from_arrays(
+                [pa.array(np.repeat(rows, [len(f) for f in found])), pa.array(np.concatenate(found)),
+                 pa.array(np.concatenate(n))], ["row", "gram", "n"])
+
+        for batch in batches:
+            for row, lang, text in zip(batch["row"].to_pylist(), batch["lang"].to_pylist(), batch["text"]):
+                held.append((row, *np.unique(grams(text.as_py() or "", lang), return_counts=True)))
+                size += len(held[-1][1])
+                if size > BATCH_GRAMS:
+                    yield joined()
+                    held, size = [], 0
+        if held:
+            yield joined()
+
+    return docs.select("row", "lang", "text").mapInArrow(count, "row long, gram long, n long")
+
+
+def log_perplexities(docs: DataFrame) -> DataFrame:
+    """row and log_perplexity, per word or pair, of each different row of ``docs`` (row, lang, text) that has words."""
+    counts = gram_counts(docs)
+    model = session.materialize(
+        counts.groupBy("gram").agg(F.sum("n").alias("total"), F.count(F.lit(1)).alias("texts"))
+        .filter("texts > 1").drop("texts"), "word-model")
+    # what other texts have is likelier than the unseen by this much
+    gain = F.log1p((F.col("total") - F.col("n")) / UNSEEN)
+    fits = session.materialize(counts.join(model, "gram", "left").groupBy("row").agg(
+        F.sum("n").alias("grams"), F.sum(F.col("n") * F.coalesce(gain, F.lit(0.0))).alias("gain")), "word-fits")
+    known = fits.join(docs.select("row", "lang").distinct(), "row")
+    sizes = known.groupBy(F.col("lang").alias("_lang")).agg(F.sum("grams").alias("size"))
+    return known.join(F.broadcast(sizes), F.col("lang").eqNullSafe(F.col("_lang"))).select(
+        "row", (F.log(F.col("size") * (1 + UNSEEN) / UNSEEN) - F.col("gain") / F.col("grams")).alias("log_perplexity"))

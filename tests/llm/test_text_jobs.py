@@ -11,7 +11,7 @@ import numpy as np
 import pytest
 
 import corpus_pipeline
-from ordwise.llm import line_duplicates, mixing, near_duplicates, packing, text_quality, token_files, tokens
+from ordwise.llm import line_duplicates, mixing, near_duplicates, packing, text_quality, token_files, tokens, word_model
 
 DOCS = "doc_id long, lang string, source string, text string, n_chars long, size string, copies int"
 
@@ -126,14 +126,29 @@ def test_noise_is_rejected_and_prose_kept(spark):
     assert {r.doc_id for r in judged if not r.kept} == {200, 201, 202, 203, 204, 300}
 
 
-def test_character_model_is_a_distribution():
-    from ordwise.llm.char_model import BITS, ORDER, CharacterModel, ngrams
-
-    grams, counts = np.unique(ngrams(["banana bandana", "a cabana"] * 3)[0], return_counts=True)
-    model = CharacterModel.from_bytes(CharacterModel.estimate(grams, counts).to_bytes())
-    for context in (grams[3] >> BITS, np.uint32(0), np.uint32(12345)):
-        every = (np.uint32(context) << np.uint32(BITS)) | np.arange(1 << BITS, dtype=np.uint32)
-        assert np.exp(model.log_p(every & np.uint32((1 << BITS * ORDER) - 1))).sum() == pytest.approx(1, abs=1e-4)
+def test_perplexity_follows_the_counts_of_other_texts(spark):
+    texts = ["a b c a", "b a c", "A B", "版权所有", "版权 a", "a b c a"]
+    docs = spark.createDataFrame([(i % 5, "en" if i != 2 else None, t) for i, t in enumerate(texts)],
+                                 "row long, lang string, text string")
+    got = {r.row: r.log_perplexity for r in word_model.log_perplexities(docs).collect()}
+    cut = [[*w, *zip(w, w[1:])] for w in (t.replace(" ", "") for t in texts)]
+    known = [g for i, grams in enumerate(cut) if i != 2 for g in grams]
+    for i in (1, 3, 4):
+        others = [known.count(g) - cut[i].count(g) for g in cut[i]]
+        assert got[i] == pytest.approx(np.mean([-np.log((n + 0.5) / 1.5 / len(known)) for n in others]))
+    assert got[2] == pytest.approx(np.log(3 * 3))
+
+
+def test_shouted_and_shuffled_text_is_less_likely(spark):
+    rng = random.Random(4)
+    sentences = [" ".join("".join(rng.choices("abcdefgh", k=4)) for _ in range(8)) for _ in range(30)]
+    texts = [" ".join(rng.choices(sentences, k=20)) for _ in range(60)]
+    shuffled = texts[0].split()
+    rng.shuffle(shuffled)
+    docs = spark.createDataFrame(list(enumerate(["en"] * 62)), "row long, lang string").join(
+        spark.createDataFrame(list(enumerate([*texts, texts[0].upper(), " ".join(shuffled)])), "row long, text string"), "row")
+    got = {r.row: r.log_perplexity for r in word_model.log_perplexities(docs).collect()}
+    assert min(got[60], got[61]) > max(got[i] for i in range(60)) + 1
 
 
 def test_mix_comes_near_its_targets(spark):
