@@ -3,11 +3,11 @@
 Markup is stripped into lines, one per block element, and each line counts
 the characters outside links. Sums over a sliding window of lines rise
 sharply where the article starts (the surge) and fall back to nothing where
-it ends (the dive); the lines between are the main text. Elements that are
-never article text (scripts, menus, adverts, forms, reader comments) leave
-empty lines behind, so the sums dive at them. Where a page marks its article
-with ``article`` or ``main``, lines outside it count as empty and furniture
-inside it leaves no gap.
+it ends (the dive); the lines between are the main text. Furniture (menus, adverts, forms,
+reader comments) is left out, unless it holds an article or, other than menus and
+footers, most of the page's text outside links. It leaves empty lines behind, so the sums dive at it, but not
+where the element around it holds article lines too. Where a page marks its
+article with ``article`` or ``main``, lines outside it count as empty.
 
 A page's html is parsed whole, inside a task, batch by batch. NULL or
 textless html gives an empty string. Extra columns are ignored.
@@ -15,7 +15,6 @@ textless html gives an empty string. Extra columns are ignored.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 from html.parser import HTMLParser
 
@@ -30,61 +29,98 @@ BLOCKS = frozenset(
     "footer form h1 h2 h3 h4 h5 h6 header hr li main nav ol p pre section summary table tbody td tfoot th "
     "thead tr ul".split())
 NEVER_TEXT = frozenset(
-    "head script style noscript template nav aside footer form button select textarea iframe object svg "
-    "canvas audio video dialog menu".split())
+    "head script style noscript template button select textarea iframe object svg canvas audio video".split())
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
-# words of a class, id or role that mark furniture
+ENDS_ARTICLE = frozenset("nav footer form dialog menu".split())  # where they stand straight in the body
+# whole class names, ids and roles that mark furniture
 FURNITURE = frozenset(
     "ad ads advert adverts advertisement advertising banner breadcrumb breadcrumbs comment comments cookie "
     "cookies consent disqus footer masthead menu modal nav navbar navigation newsletter notice notices popup "
     "promo promoted promotion related share sharing sidebar social sponsor sponsored subscribe toolbar "
-    "widget complementary contentinfo search alert".split())
-WINDOW = 3
+    "widget complementary contentinfo search alert ad-banner ad-container ad-slot ad-unit comment-body comment-list "
+    "comments-area cookie-banner cookie-notice main-menu main-nav nav-menu related-posts search-form share-buttons "
+    "site-footer site-header site-nav social-share".split())
+WINDOW, PEAK_SHARE = 3, 0.2
+
+
+class _Element:
+    """An open or closed element, with what it holds."""
+
+    __slots__ = ("tag", "parent", "article", "furniture", "marked", "plain", "longest", "left_out")
+
+    def __init__(self, tag: str, parent: _Element | None, furniture: bool = False) -> None:
+        self.tag, self.parent, self.furniture = tag, parent, furniture
+        self.article = tag in ("article", "main") or (parent is not None and parent.article)
+        self.marked = self.left_out = False  # holds an article; is left out
+        self.plain = self.longest = 0  # characters outside links: all, and of the longest line right in it
 
 
 class _Lines(HTMLParser):
-    """Collects (text, characters outside links, inside article) per block."""
+    """Collects (text, characters outside links, element) per block, and a line without text per furniture."""
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
-        self.lines: list[tuple[str, int, bool]] = []
+        self.lines: list[tuple[str | None, int, _Element]] = []
         self.parts: list[str] = []
         self.plain = 0
-        self.article = 0
         self.links = 0
         self.skip: str | None = None
         self.depth = 0
+        self.top = _Element("", None)
+        self.elements = [self.top]
 
     def end_line(self) -> None:
         if self.parts:
             text = " ".join("".join(self.parts).split())
             if text:
-                self.lines.append((text, self.plain, self.article > 0))
+                holder = self.top
+                while holder.parent and holder.tag not in BLOCKS and not holder.furniture:
+                    holder = holder.parent
+                self.lines.append((text, self.plain, holder))
+                for e in (holder, holder.parent):
+                    if e:
+                        e.longest = max(e.longest, self.plain)
+                holder.plain += self.plain
             self.parts = []
         self.plain = 0
 
     def handle_starttag(self, tag, attrs):
+        if self.skip == "head" and tag == "body":
+            self.skip = None  # a head left open ends where the body starts
         if self.skip:
             self.depth += tag == self.skip
             return
-        furniture = tag in NEVER_TEXT or (tag == "header" and not self.article)
-        if not furniture and attrs and tag not in ("html", "body", "article", "main") and tag not in VOID:
-            furniture = any(
-                k in ("class", "id", "role") and v and not FURNITURE.isdisjoint(re.split(r"[^a-z]+", v.lower()))
-                for k, v in attrs)
-        if furniture:
-            if tag in BLOCKS or tag not in ("script", "style", "button", "svg"):
+        if tag in NEVER_TEXT:
+            if tag not in ("script", "style", "button", "svg"):
                 self.end_line()
-                if not self.article:
-                    self.lines.extend([("", 0, False)] * WINDOW)
             self.skip, self.depth = tag, 1
-        elif tag in BLOCKS:
-            self.end_line()
-            self.article += tag in ("article", "main")
-        elif tag == "br":
+            return
+        if tag == "br":
             self.parts.append(" ")
-        elif tag == "a":
+        if tag in VOID:
+            if tag in BLOCKS:
+                self.end_line()
+            return
+        names = {n for k, v in attrs if k in ("class", "id", "role") and v for n in v.lower().replace("_", "-").split()}
+        named = not FURNITURE.isdisjoint(names)
+        whole = tag in ("html", "body", "article", "main")
+        furniture = not whole and (
+            named or tag in ENDS_ARTICLE or tag == "aside" or (tag == "header" and not self.top.article))
+        if tag in BLOCKS or furniture:
+            self.end_line()
+            while self.top.parent and (self.top.tag == "p" or (
+                    self.top.tag == tag and tag in ("li", "dt", "dd", "tr", "td", "th"))):
+                self.top = self.top.parent  # these may be left open
+        if tag == "a":
             self.links = 1
+        self.top = _Element(tag, self.top, furniture)
+        self.elements.append(self.top)
+        if furniture:
+            self.lines.append((None, 0, self.top))
+        if tag in ("article", "main") and not named:
+            e = self.top
+            while e and not e.marked:
+                e.marked, e = True, e.parent
 
     def handle_startendtag(self, tag, attrs):
         self.handle_starttag(tag, attrs)  # as browsers do, the slash is ignored
@@ -93,7 +129,7 @@ class _Lines(HTMLParser):
         if self.skip:
             if tag == self.skip:
                 self.depth -= 1
-            elif tag in ("body", "html") or (tag in ("article", "main") and self.article):
+            elif tag in ("body", "html") or (tag in ("article", "main") and self.top.article):
                 self.depth = 0  # an element left open ends with its container
             if self.depth:
                 return
@@ -101,12 +137,21 @@ class _Lines(HTMLParser):
             self.skip = None
             if not left_open:
                 return
+        if tag == "a":
+            self.links = 0
         if tag in BLOCKS:
             self.end_line()
-            if tag in ("article", "main") and self.article:
-                self.article -= 1
-        elif tag == "a":
-            self.links = 0
+        e = self.top
+        while e.parent and e.tag != tag:
+            if e.tag in ("article", "main") and tag not in ("article", "main", "body", "html"):
+                return  # a stray end tag doesn't end the article
+            if e.tag in BLOCKS and tag not in BLOCKS:
+                return
+            e = e.parent
+        if e.parent:
+            if e.furniture:
+                self.end_line()
+            self.top = e.parent
 
     def handle_data(self, data):
         if not self.skip:
@@ -121,13 +166,26 @@ def page_lines(html: str) -> list[tuple[str, int]]:
     parser.feed(html)
     parser.close()
     parser.end_line()
-    marked = any(inside for text, _, inside in parser.lines if text)
-    if marked:
-        return [(text, len(text)) if inside else ("", 0) for text, _, inside in parser.lines]
-    return [(text, plain) for text, plain, _ in parser.lines]
-
-
-def main_text(html: str | None, window: int = WINDOW, peak_share: float = 0.2) -> str:
+    for e in reversed(parser.elements[1:]):
+        e.parent.plain += e.plain
+    most = parser.elements[0].plain / 2
+    for e in parser.elements[1:]:
+        e.left_out = e.parent.left_out or (
+            e.furniture and not e.marked and (e.plain <= most or e.tag in ("nav", "menu", "footer")))
+    lines = [line for line in parser.lines if (line[0] is None) == line[2].left_out]
+    if any(e.article for text, _, e in lines if text):
+        return [line for text, _, e in lines if text or not e.article for line in (
+            [(text, len(text))] if e.article else [("", 0)] * (1 if text else WINDOW))]
+    result: list[tuple[str, int]] = []
+    for text, plain, e in lines:
+        if text:
+            result.append((text, plain))
+        else:
+            result += [("", 0)] * WINDOW
+    return result
+
+
+def main_text(html: str | None, window: int = WINDOW, peak_share: float = PEAK_SHARE) -> str:
     """Text between the surges and dives of the window sums, blocks two newlines apart.
 
     A run of non-zero sums is kept if its highest sum reaches ``peak_share``

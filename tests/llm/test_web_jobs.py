@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 
 import numpy as np
+import pytest
 
 from ordwise.llm import html_text, url_templates, vector_search, web_archive
 
@@ -25,6 +26,18 @@ def test_main_text_without_article_element():
     assert html_text.main_text(None) == html_text.main_text("") == html_text.main_text("<nav>x</nav>") == ""
 
 
+@pytest.mark.parametrize("attributes", ['class="layout with-sidebar"', 'id="search-results"', 'class="widget"'])
+def test_main_text_inside_elements_named_like_furniture(attributes):
+    text = "A sentence of the article that is long enough to stand out. " * 5
+    for inner in (f"<article><p>{text}</p></article>", f"<p>{text}</p>"):
+        page = f"<body><div {attributes}>{inner}</div><div class='ad'>Buy this</div></body>"
+        assert html_text.main_text(page) == text.strip()
+    form = f"<form><nav>Menu</nav><main><p>{text}</p></main></form>"
+    assert html_text.main_text(form) == text.strip()
+    each = "".join(f"<div class='elementor-widget'><p>{i} {text}</p></div>" for i in range(3))
+    assert html_text.main_text(f"<body>{each}</body>").count("\n\n") == 2
+
+
 def test_archives_give_back_every_page(spark, tmp_path):
     long = "ü" * 700
     rows = [(1, "http://a/", long, "x"), (2, None, long, "x"), (3, "http://a/\r\nb c", "short", None),
