@@ -176,11 +176,13 @@ def page_lines(html: str) -> list[tuple[str, int]]:
     if any(e.article for text, _, e in lines if text):
         return [line for text, _, e in lines if text or not e.article for line in (
             [(text, len(text))] if e.article else [("", 0)] * (1 if text else WINDOW))]
+    article_line = PEAK_SHARE * max((plain for text, plain, _ in lines if text), default=0)
     result: list[tuple[str, int]] = []
     for text, plain, e in lines:
         if text:
             result.append((text, plain))
-        else:
+        elif e.parent.longest < max(article_line, 1) or (
+                e.tag in ENDS_ARTICLE and e.parent.tag in ("", "html", "body")):
             result += [("", 0)] * WINDOW
     return result
 

@@ -38,6 +38,14 @@ def test_main_text_inside_elements_named_like_furniture(attributes):
     assert html_text.main_text(f"<body>{each}</body>").count("\n\n") == 2
 
 
+@pytest.mark.parametrize("container", ["body", "div"])
+@pytest.mark.parametrize("between", ["<div class='ad'>Buy this</div>", "<aside>See also</aside>"])
+def test_main_text_goes_on_after_an_advert(container, between):
+    long, closing = "A long paragraph. " * 170, "This closing paragraph is short."
+    page = f"<{container}><p>{long}</p>{between}<p>{closing}</p></{container}>"
+    assert html_text.main_text(page) == f"{long.strip()}\n\n{closing}"
+
+
 def test_archives_give_back_every_page(spark, tmp_path):
     long = "ü" * 700
     rows = [(1, "http://a/", long, "x"), (2, None, long, "x"), (3, "http://a/\r\nb c", "short", None),
