@@ -14,8 +14,9 @@ time in source order (batch_no, file_name, line_no):
 An id whose phones no other id ever holds can only ever be inserted or
 updated, so its records resolve by "last record wins" with partial
 aggregates. Only ids in a contested component of the id/phone graph (one
-that holds more than one id) need the ordered replay; each such component
-replays in one ``applyInPandas`` group. Blank phones are NULL before this
+that holds more than one id) need the ordered replay. Their records pass
+through it as a stream sorted by component and source order, which holds the
+current customers and phones of one component at a time. Blank phones are NULL before this
 point, so they never join ids into one component.
 
 Besides the final table and each record's outcome, the upsert yields a phone
@@ -28,9 +29,11 @@ from __future__ import annotations
 
 import datetime as dt
 
+import itertools
 import sys
+from collections.abc import Iterable, Iterator
 
-import pandas as pd
+import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -40,7 +43,7 @@ from ordwise import session
 from ordwise.operators.components import component_sizes
 
 # The replay runs in Python workers. Its code ships with each task by value,
-# so executors need pandas but not this package.
+# so executors need pyarrow but not this package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 SEQ = ["batch_no", "file_name", "line_no"]
@@ -60,75 +63,73 @@ REPLAY_SCHEMA = T.StructType([
 ])
 
 
-def _none(v):
-    return None if v is None or (isinstance(v, float) and pd.isna(v)) or v is pd.NA else v
+OUT_ROWS = 10_000
 
 
-def replay_component(pdf: pd.DataFrame) -> pd.DataFrame:
-    """Apply one contested component's records in order.
+def replay_component(rows: Iterable[tuple]) -> Iterator[tuple]:
+    """Apply one contested component's records, which come in order.
 
-    Rows of kind ``stored`` are the component's customers before the run,
-    rows of kind ``record`` the incoming records. Returns outcome rows, final
-    customer rows and holder-timeline rows (``kind`` says which).
+    Rows (kind, batch_no, file_name, line_no, customer_id, *FIELDS) of kind
+    ``stored`` come first and are the component's customers before the run,
+    rows of kind ``record`` are the incoming records. Yields outcome rows,
+    holder-timeline rows and final customer rows (``kind`` says which).
     """
-    stored = pdf[pdf["kind"] == "stored"]
-    recs = pdf[pdf["kind"] == "record"].sort_values(SEQ, kind="mergesort")
-    cust: dict[str, list] = {}
+    cust: dict[str, tuple] = {}
     holder: dict[str, str] = {}
-    for r in stored.itertuples(index=False):
-        cust[r.customer_id] = [_none(r.customer_name), _none(r.mobile_number), _none(r.region)]
-        if _none(r.mobile_number) is not None:
-            holder[r.mobile_number] = r.customer_id
-    emitted = dict(holder)
-    touched: set[str] = set()
-    out: list[tuple] = []
-
-    def flush(batch):
-        for p in sorted(touched):
-            h = holder.get(p)
-            if emitted.get(p) != h:
-                out.append(("event", batch, None, None, None, h, None, None, p, None))
-                emitted[p] = h
-        touched.clear()
+    before: dict[str, str | None] = {}  # holders at the start of the batch, of phones it touched
+
+    def hold(phone, cid):
+        before.setdefault(phone, holder.get(phone))
+        if cid is None:
+            del holder[phone]
+        else:
+            holder[phone] = cid
+
+    def events(batch):
+        for p in sorted(before):
+            if before[p] != holder.get(p):
+                yield ("event", batch, None, None, None, holder.get(p), None, None, p, None)
+        before.clear()
 
     current = None
-    for r in recs.itertuples(index=False):
-        if current is not None and r.batch_no != current:
-            flush(current)
-        current = r.batch_no
-        cid, phone = r.customer_id, _none(r.mobile_number)
-        name, region = _none(r.customer_name), _none(r.region)
+    for kind, batch_no, file_name, line_no, cid, name, phone, region in rows:
+        if kind == "stored":
+            cust[cid] = (name, phone, region)
+            if phone is not None:
+                holder[phone] = cid
+            continue
+        if batch_no != current:
+            yield from events(current)
+        current = batch_no
         held_by = holder.get(phone) if phone is not None else None
-        if cid not in cust:
-            if held_by is None:
-                cust[cid] = [name, phone, region]
-                if phone is not None:
-                    holder[phone] = cid
-                    touched.add(phone)
-                outcome, target = "inserted", cid
-            else:
-                cust[held_by][0] = name
-                cust[held_by][2] = region
-                outcome, target = "merged", held_by
+        if cid not in cust and held_by is not None:
+            cust[held_by] = (name, cust[held_by][1], region)
+            outcome, target = "merged", held_by
         elif held_by is None or held_by == cid:
-            old = cust[cid][1]
+            outcome, target = "updated" if cid in cust else "inserted", cid
+            old = cust[cid][1] if cid in cust else None
             if old is not None and old != phone and holder.get(old) == cid:
-                del holder[old]
-                touched.add(old)
-            cust[cid] = [name, phone, region]
+                hold(old, None)
+            cust[cid] = (name, phone, region)
             if phone is not None:
-                holder[phone] = cid
-                touched.add(phone)
-            outcome, target = "updated", cid
+                hold(phone, cid)
         else:
             outcome, target = "rejected", None
-        out.append(("outcome", r.batch_no, r.file_name, r.line_no, outcome, target,
-                    None, None, None, None))
-    if current is not None:
-        flush(current)
+        yield ("outcome", batch_no, file_name, line_no, outcome, target, None, None, None, None)
+    yield from events(current)
     for cid, (name, phone, region) in cust.items():
-        out.append(("customer", None, None, None, None, None, cid, name, phone, region))
-    return pd.DataFrame(out, columns=[f.name for f in REPLAY_SCHEMA.fields])
+        yield ("customer", None, None, None, None, None, cid, name, phone, region)
+
+
+def replay(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Replay components whose rows come one after the other, each in order."""
+    names = [f.name for f in REPLAY_SCHEMA.fields]
+    types = [pa.int64() if isinstance(f.dataType, T.LongType) else pa.string() for f in REPLAY_SCHEMA.fields]
+    rows = (row for b in batches for row in zip(*(c.to_pylist() for c in b.columns)))
+    out = (done for _, group in itertools.groupby(rows, key=lambda row: row[0])
+           for done in replay_component(row[1:] for row in group))
+    while part := list(itertools.islice(out, OUT_ROWS)):
+        yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*part), types)], names)
 
 
 def upsert_customers(stored: DataFrame, records: DataFrame) -> dict[str, DataFrame]:
@@ -154,14 +155,15 @@ def upsert_customers(stored: DataFrame, records: DataFrame) -> dict[str, DataFra
     st_c = st.join(comps, "customer_id")
     rec_c = rec.join(comps, "customer_id")
 
-    # Contested components: ordered replay, one group per component.
+    # Contested components: ordered replay, stored customers first.
     replay_in = st_c.filter("contested").select(
         F.lit("stored").alias("kind"), "component",
         F.lit(None).cast("long").alias("batch_no"), F.lit(None).cast("string").alias("file_name"),
         F.lit(None).cast("long").alias("line_no"), "customer_id", *FIELDS,
     ).unionByName(rec_c.filter("contested").select(
         F.lit("record").alias("kind"), "component", *SEQ, "customer_id", *FIELDS))
-    replayed = replay_in.groupBy("component").applyInPandas(replay_component, REPLAY_SCHEMA)
+    replayed = replay_in.select("component", "kind", *SEQ, "customer_id", *FIELDS).repartition("component") \
+        .sortWithinPartitions("component", F.desc("kind"), *SEQ).mapInArrow(replay, REPLAY_SCHEMA)
     replayed = session.materialize(replayed, "replayed")
 
     # Uncontested ids: every record applies; the last one wins.

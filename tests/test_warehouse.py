@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 from decimal import Decimal
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -45,6 +46,23 @@ def test_two_key_upsert_scenario(spark):
                         5: ("rejected", None), 6: ("inserted", "E")}
 
 
+def test_replay_does_not_wait_for_the_end_of_a_component():
+    taken = []
+
+    def batches():
+        for b in range(100):
+            taken.append(b)
+            n = 1000  # made-up customers who all give the same phone
+            yield pa.RecordBatch.from_pydict({
+                "component": ["A"] * n, "kind": ["record"] * n, "batch_no": [b] * n, "file_name": ["f"] * n,
+                "line_no": list(range(n)), "customer_id": [f"C{b}-{i}" for i in range(n)], "customer_name": ["N"] * n,
+                "mobile_number": ["9999999999"] * n, "region": ["R"] * n})
+
+    first = next(upsert.replay(batches()))
+    assert len(taken) < 20
+    assert first["outcome"].to_pylist()[:3] == ["inserted", "merged", "merged"]
+
+
 def test_uncontested_ids_take_last_record(spark):
     stored = spark.createDataFrame([("A", "Ann", "p1", "West")], STORED)
     records = spark.createDataFrame([
