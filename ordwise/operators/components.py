@@ -30,8 +30,10 @@ def _round(edges: DataFrame) -> DataFrame:
         .select(F.col("near").alias("node"), F.col("least").alias("near")).distinct(), "large-star")
     s = _star(large)
     linked = s.filter(F.col("near") != F.col("least")).select(F.col("near").alias("node"), F.col("least").alias("near"))
-    return session.materialize(
+    small = session.materialize(
         linked.unionByName(s.select("node", F.col("least").alias("near"))).distinct(), "small-star")
+    session.discard(large)
+    return small
 
 
 def connected(edges: DataFrame, a: str, b: str) -> DataFrame:
@@ -46,7 +48,8 @@ def connected(edges: DataFrame, a: str, b: str) -> DataFrame:
     mark = [F.count(F.lit(1)), F.bit_xor(F.xxhash64("node", "near"))]
     before, now = None, tuple(current.agg(*mark).first())
     while now != before and now[0]:
-        current = _round(current)
+        last, current = current, _round(current)
+        session.discard(last)
         before, now = now, tuple(current.agg(*mark).first())
     return current.select("node", F.col("near").alias("component"))
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+import weakref
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -56,6 +57,10 @@ def new_work_dir(spark: SparkSession, job: str) -> str:
     return f"{checkpoint_root(spark)}/ordwise/{job}-{uuid.uuid4().hex[:12]}"
 
 
+# The folder of each frame that ``materialize`` returned and that is still in use.
+_FOLDERS: weakref.WeakKeyDictionary[DataFrame, str] = weakref.WeakKeyDictionary()
+
+
 def materialize(df: DataFrame, label: str = "step") -> DataFrame:
     """Write ``df`` once to a new folder under the checkpoint root and read it back.
 
@@ -67,4 +72,18 @@ def materialize(df: DataFrame, label: str = "step") -> DataFrame:
     spark = df.sparkSession
     path = f"{checkpoint_root(spark)}/ordwise/materialized/{label}-{uuid.uuid4().hex[:12]}"
     df.write.parquet(path)
-    return spark.read.parquet(path)
+    written = spark.read.parquet(path)
+    _FOLDERS[written] = path
+    return written
+
+
+def discard(*frames: DataFrame) -> None:
+    """Remove the folders that ``materialize`` made for ``frames``, which nothing reads any more.
+
+    Frames that come from elsewhere are left alone.
+    """
+    for df in frames:
+        if path := _FOLDERS.pop(df, None):
+            sc = df.sparkSession.sparkContext
+            folder = sc._jvm.org.apache.hadoop.fs.Path(path)
+            folder.getFileSystem(sc._jsc.hadoopConfiguration()).delete(folder, True)
