@@ -40,9 +40,10 @@ from ordwise import session
 from ordwise.tables import load
 
 BLOCK = 64
-SHARD_TERMS = 5_000_000
+SHARD_TERMS = 2_500_000
 WINDOW = 2048
 QUERIES_AT_ONCE = 2000
+BROADCAST_TERMS = 200_000  # query terms, 20 to 30 bytes each, that every task may hold
 INDEX = ("shard long, term string, documents long, ends array<int>, most array<int>, least array<int>, "
          "postings binary, doc_ids array<long>, lengths array<int>")
 _SEPARATORS = bytes(c for c in range(128) if not chr(c).isalnum())
@@ -250,14 +251,19 @@ def search(index: DataFrame, queries: DataFrame, k: int = 20) -> DataFrame:
     if not n_docs:
         return index.sparkSession.createDataFrame([], "item_id long, rank int, doc_id long, score long")
     asked = session.materialize(_query_terms(queries), "query-terms")
-    groups = -(-asked.agg(F.count_distinct("item_id")).first()[0] // QUERIES_AT_ONCE)
-    known = index.join(asked.select("term").distinct(), "term", "left_semi").groupBy("term").agg(
+    n_items, n_asked = asked.agg(F.count_distinct("item_id"), F.count(F.lit(1))).first()
+    groups = -(-n_items // QUERIES_AT_ONCE)
+
+    def spread(df: DataFrame) -> DataFrame:  # few terms go to the index, else both meet by term
+        return F.broadcast(df) if n_asked <= BROADCAST_TERMS else df
+
+    known = index.join(spread(asked.select("term").distinct()), "term", "left_semi").groupBy("term").agg(
         F.sum("documents").alias("df"))
     weight = F.floor(1000 * F.log((F.lit(2.0) * n_docs + 2) / (2 * F.col("df") + 1)))
     group = F.pmod(F.xxhash64("item_id"), F.lit(max(groups, 1))).cast("int").alias("group")
     wanted = asked.join(known.withColumn("weight", weight).filter("weight > 0"), "term").groupBy("term", group).agg(
         F.collect_list(F.struct("item_id", (F.col("times") * F.col("weight")).alias("weight"))).alias("asked"))
-    lists = index.join(wanted, "term").unionByName(
+    lists = index.join(spread(wanted), "term").unionByName(
         shards.withColumn("group", F.explode(F.sequence(F.lit(0), F.lit(max(groups, 1) - 1)))), allowMissingColumns=True)
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:

@@ -41,6 +41,7 @@ def test_best_documents_equal_all_scores(spark, monkeypatch, shard_terms, window
     monkeypatch.setattr(ranked_search, "SHARD_TERMS", shard_terms)
     monkeypatch.setattr(ranked_search, "WINDOW", window)
     monkeypatch.setattr(ranked_search, "QUERIES_AT_ONCE", at_once)
+    monkeypatch.setattr(ranked_search, "BROADCAST_TERMS", at_once * 5)
     rng = random.Random(2)
     words = ["".join(rng.choices("abcdeÉ字7", k=rng.randint(1, 4))) for _ in range(400)]
     often = [1 / (i + 1) for i in range(len(words))]
