@@ -33,7 +33,8 @@ HISTORY_END = dt.datetime(2026, 1, 1)
 
 
 def _accepted(order_line_feed: DataFrame) -> DataFrame:
-    return clean.accepted_lines(clean.clean_order_lines(order_line_feed))
+    """Accepted lines, copies included: all that is counted here are distinct values."""
+    return clean.accepted_lines(clean.clean_order_lines(order_line_feed, dedupe=False))
 
 
 def approx_distinct_by_month(lines: DataFrame, col: str, name: str) -> DataFrame:

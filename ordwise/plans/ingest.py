@@ -9,12 +9,15 @@ not with the number of rows.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ordwise import session
 from ordwise.operators import clean
-from ordwise.tables import Tables
+from ordwise.sources.versions import finished_versions, write_version
+from ordwise.tables import INGESTION_LOG_SCHEMA, Tables
 
 
 def loaded_checksums(log: DataFrame) -> DataFrame:
@@ -60,19 +63,53 @@ def record_counts(customer_feed: DataFrame, order_line_feed: DataFrame) -> DataF
     return c.unionByName(o).withColumnRenamed("count", "records")
 
 
+def in_batches_of(feed: DataFrame, files: DataFrame) -> DataFrame:
+    """Rows of ``feed`` whose batch lies between the first and last one of ``files``."""
+    first, last = files.agg(F.min("batch_no"), F.max("batch_no")).first()
+    return feed.filter(F.col("batch_no").between(first, last)) if first is not None else feed.filter(F.lit(False))
+
+
 def ingestion_log_rows(landed_files: DataFrame, log: DataFrame,
                        customer_feed: DataFrame, order_line_feed: DataFrame) -> DataFrame:
-    """The log rows a run appends: one per landed file, loaded or skipped."""
+    """The log rows a run appends: one per landed file, loaded or skipped.
+
+    A file that an earlier run has logged under the same name and checksum
+    keeps the number of rows logged then, so only new files are counted.
+    """
     plan = file_plan(landed_files, log)
-    counts = record_counts(customer_feed, order_line_feed)
-    return plan.join(counts, "file_name", "left").select(
+    logged = log.filter(F.col("status").isin("loaded", "skipped") & F.col("rows_int").isNotNull()).groupBy(
+        F.col("source_file").alias("file_name"), F.col("file_checksum").alias("checksum")).agg(
+        F.max("rows_int").alias("_logged"))
+    new = plan.join(logged, ["file_name", "checksum"], "left_anti")
+    counts = record_counts(in_batches_of(customer_feed, new), in_batches_of(order_line_feed, new))
+    return plan.join(logged, ["file_name", "checksum"], "left").join(counts, "file_name", "left").select(
         F.col("file_name").alias("source_file"),
         F.col("checksum").alias("file_checksum"),
-        F.coalesce("records", F.lit(0)).cast("int").alias("rows_int"),
+        F.coalesce("_logged", "records", F.lit(0)).cast("int").alias("rows_int"),
         F.when(F.col("decision") == "load", "loaded").otherwise("skipped").alias("status"),
     )
 
 
+def numbered(log_rows: DataFrame, log: DataFrame) -> DataFrame:
+    """``log_rows``, one per landed file, with ids above all of ``log``."""
+    last_id = log.agg(F.max("id")).first()[0] or 0
+    return log_rows.withColumn(
+        "id", F.row_number().over(Window.orderBy("source_file")) + F.lit(last_id).cast("long"))
+
+
+def append_log_rows(log_rows: DataFrame, log_dir: str, run_at: dt.datetime) -> None:
+    """Add a run's rows to the ingestion log in ``log_dir``, a folder of versions that each hold some rows."""
+    rows = numbered(log_rows, read_log(log_rows.sparkSession, log_dir)).withColumn(
+        "run_at", F.lit(run_at).cast("timestamp"))
+    write_version(rows.select(*INGESTION_LOG_SCHEMA.names), log_dir)
+
+
+def read_log(spark: SparkSession, log_dir: str) -> DataFrame:
+    """All rows of the ingestion log in ``log_dir``."""
+    versions = [f"{log_dir}/v={v}" for v in finished_versions(spark, log_dir)]
+    return spark.read.schema(INGESTION_LOG_SCHEMA).parquet(*versions)
+
+
 def loadable_files(landed_files: DataFrame, log: DataFrame) -> DataFrame:
     """(file_name, batch_no) of the files a run loads."""
     return file_plan(landed_files, log).filter(F.col("decision") == "load") \
@@ -91,9 +128,20 @@ def duplicate_deliveries(landed_files: DataFrame, log: DataFrame) -> DataFrame:
     )
 
 
+def log_landed_files(t: Tables, log_dir: str, run_at: dt.datetime) -> DataFrame:
+    """Log every landed file in ``log_dir`` as a run that loads all it can; return the rows."""
+    rows = session.materialize(ingestion_log_rows(
+        t.landed_files, read_log(t.spark, log_dir), t.customer_feed, t.order_line_feed), "log-rows")
+    append_log_rows(rows, log_dir, run_at)
+    return rows
+
+
 def run_file_ingestion_log(spark: SparkSession, root: str) -> DataFrame:
+    """The rows that a run appends to a copy of the stored log."""
     t = Tables(session.prepare(spark), root)
-    return ingestion_log_rows(t.landed_files, t.ingestion_log, t.customer_feed, t.order_line_feed)
+    log_dir = f"{session.new_work_dir(spark, 'log')}/ingestion_log"
+    write_version(t.ingestion_log, log_dir)
+    return log_landed_files(t, log_dir, dt.datetime(2026, 4, 1))
 
 
 def run_restart_interrupted_load(spark: SparkSession, root: str) -> DataFrame:

@@ -93,14 +93,14 @@ def display_order(kpi: str) -> list[Column]:
 # ------------------------------------------------------- frame and notebook
 
 
-def feed_lines(order_line_feed: DataFrame, profile: str) -> DataFrame:
+def feed_lines(order_line_feed: DataFrame, profile: str, dedupe: bool = True) -> DataFrame:
     """Accepted lines with the profile's phone rule."""
-    return clean.accepted_lines(clean.clean_order_lines(order_line_feed, phone_rule=profile))
+    return clean.accepted_lines(clean.clean_order_lines(order_line_feed, phone_rule=profile, dedupe=dedupe))
 
 
-def feed_customers(customer_feed: DataFrame, profile: str) -> DataFrame:
+def feed_customers(customer_feed: DataFrame, profile: str, dedupe: bool = True) -> DataFrame:
     """Customer records with the profile's cleaning."""
-    return clean.clean_customers(customer_feed, profile=profile)
+    return clean.clean_customers(customer_feed, profile=profile, dedupe=dedupe)
 
 
 def _join_how(profile: str) -> str:
@@ -260,25 +260,25 @@ def run_top_spenders(spark: SparkSession, root: str) -> DataFrame:
     return top_spenders(t.stored_orders, t.stored_customers, WAREHOUSE_AS_OF, 30, 5)
 
 
-def _feeds(spark: SparkSession, root: str, profile: str):
+def _feeds(spark: SparkSession, root: str, profile: str, dedupe: bool = True):
     t = Tables(session.prepare(spark), root)
-    return feed_lines(t.order_line_feed, profile), feed_customers(t.customer_feed, profile)
+    return feed_lines(t.order_line_feed, profile, dedupe), feed_customers(t.customer_feed, profile, dedupe)
 
 
 def run_repeat_customers_frame(spark: SparkSession, root: str) -> DataFrame:
-    return repeat_customers_lines(*_feeds(spark, root, "frame"), "frame")
+    return repeat_customers_lines(*_feeds(spark, root, "frame", dedupe=False), "frame")
 
 
 def run_repeat_customers_notebook(spark: SparkSession, root: str) -> DataFrame:
-    return repeat_customers_lines(*_feeds(spark, root, "notebook"), "notebook")
+    return repeat_customers_lines(*_feeds(spark, root, "notebook", dedupe=False), "notebook")
 
 
 def run_monthly_trends_frame(spark: SparkSession, root: str) -> DataFrame:
-    return monthly_trends_lines(_feeds(spark, root, "frame")[0], "frame")
+    return monthly_trends_lines(_feeds(spark, root, "frame", dedupe=False)[0], "frame")
 
 
 def run_monthly_trends_notebook(spark: SparkSession, root: str) -> DataFrame:
-    return monthly_trends_lines(_feeds(spark, root, "notebook")[0], "notebook")
+    return monthly_trends_lines(_feeds(spark, root, "notebook", dedupe=False)[0], "notebook")
 
 
 def run_regional_revenue_frame(spark: SparkSession, root: str) -> DataFrame:

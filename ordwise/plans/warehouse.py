@@ -27,6 +27,7 @@ from ordwise import session
 from ordwise.operators import clean, relational, upsert
 from ordwise.operators.components import component_sizes
 from ordwise.plans import ingest, kpis
+from ordwise.plans.ingest import in_batches_of
 from ordwise.sources.files import read_feeds
 from ordwise.sources.versions import finished_versions, write_and_read, write_version
 from ordwise.tables import WAREHOUSE_SCHEMAS, Tables, init_tables
@@ -58,10 +59,14 @@ class Inputs:
 
 
 def only_files(feed: DataFrame, files: DataFrame | None) -> DataFrame:
-    """Rows of ``feed`` from the listed files (all rows when ``files`` is None)."""
+    """Rows of ``feed`` from the listed (file_name, batch_no); all rows when ``files`` is None.
+
+    The range of their batches is pushed down to the scan, which skips
+    partitions and row groups of batches loaded long ago.
+    """
     if files is None:
         return feed
-    return feed.join(files.select("file_name"), "file_name", "left_semi")
+    return in_batches_of(feed, files).join(files.select("file_name"), "file_name", "left_semi")
 
 
 # ------------------------------------------------------------- customers
@@ -198,9 +203,7 @@ def plan_run(inp: Inputs, *, customers_only: bool = False, orders_only: bool = F
         logged = logged.filter(F.col("kind") == ("customers" if customers_only else "orders"))
     log_rows = ingest.ingestion_log_rows(logged, inp.ingestion_log,
                                          inp.customer_feed, inp.order_line_feed)
-    last_id = inp.ingestion_log.agg(F.max("id")).first()[0] or 0
-    log_rows = log_rows.withColumn(  # one row per landed file
-        "id", F.row_number().over(Window.orderBy("source_file")) + F.lit(last_id).cast("long"))
+    log_rows = ingest.numbered(log_rows, inp.ingestion_log)
     empty_dead = None
 
     if orders_only:
@@ -465,14 +468,16 @@ def run_upsert_customers(spark: SparkSession, root: str) -> DataFrame:
 def run_upsert_orders(spark: SparkSession, root: str) -> DataFrame:
     spark, inp, out = _setup(spark, root, "upsert_orders")
     stage = order_stage(inp.order_line_feed, None)
-    orders = upsert.upsert_orders(inp.orders, stage.rolled, static_links(inp.customers))
-    return write_and_read(spark, orders.select(*ORDER_COLUMNS, "is_new"), f"{out}/orders")
+    orders = session.materialize(
+        upsert.upsert_orders(inp.orders, stage.rolled, static_links(inp.customers), created_at=RUN_AS_OF), "orders")
+    write_version(orders.select(*STORED_ORDER_COLUMNS), f"{out}/orders")
+    return orders.select(*ORDER_COLUMNS, "is_new")
 
 
 def run_backfill_customer_id(spark: SparkSession, root: str) -> DataFrame:
     spark, inp, out = _setup(spark, root, "backfill_customer_id")
-    orders = relational.backfill_customer_id(inp.orders.select(*ORDER_COLUMNS), inp.customers)
-    return write_and_read(spark, orders, f"{out}/orders")
+    orders = relational.backfill_customer_id(inp.orders.select(*STORED_ORDER_COLUMNS), inp.customers)
+    return write_and_read(spark, orders, f"{out}/orders").select(*ORDER_COLUMNS)
 
 
 def run_delete_customers(spark: SparkSession, root: str) -> DataFrame:

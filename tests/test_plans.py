@@ -8,7 +8,8 @@ from __future__ import annotations
 
 import pytest
 
-from ordwise.plans import analytics, fields, ingest, kpis, reports
+from ordwise.plans import analytics, fields, ingest, kpis, reports, warehouse
+from ordwise.tables import Tables
 from tests.conftest import data_dir
 
 JOBS = [(mod, name) for mod in [kpis, fields, reports, ingest, analytics]
@@ -48,3 +49,15 @@ def test_line_kpis_join_aggregates_not_lines(spark):
     plan = df._jdf.queryExecution().optimizedPlan().toString()
     join_at = plan.index("Join Inner")
     assert "Aggregate [mobile_number" in plan[join_at:]
+
+
+def test_distinct_counts_keep_copies(spark):
+    for job in (kpis.run_monthly_trends_frame, kpis.run_repeat_customers_notebook, analytics.run_approx_monthly_trends):
+        plan = job(spark, data_dir("sf0.001"))._jdf.queryExecution().optimizedPlan().toString()
+        assert "Aggregate [file_name" not in plan
+
+
+def test_loads_read_only_their_batches(spark):
+    t = Tables(spark, data_dir("sf0.001"))
+    feed = warehouse.only_files(t.order_line_feed, t.landed_files.filter("batch_no in (7, 9)"))
+    assert "GreaterThanOrEqual(batch_no,7), LessThanOrEqual(batch_no,9)" in plan_of(feed)

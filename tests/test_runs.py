@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import glob
 import os
 import tempfile
 from decimal import Decimal
@@ -11,7 +12,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from ordwise import session
-from ordwise.plans import sales, warehouse
+from ordwise.plans import ingest, sales, warehouse
+from ordwise.sources.versions import write_version
 from ordwise.tables import Tables
 from tests.conftest import data_dir, rows_of
 
@@ -91,3 +93,26 @@ def test_churned_customers(spark):
     got = sales.customer_churn(customers.filter("customer_id != 'NEW'"), customers, orders, new)
     assert rows_of(got) == [("A", "1", "West", 2, old, Decimal("5.00"), 2, 1),
                             ("D", "4", None, 1, old, Decimal("2.00"), 1, 1)]
+
+
+def test_logged_files_are_skipped_by_the_next_run(spark):
+    t = Tables(spark, data_dir("odd"))
+    log_dir = session.new_work_dir(spark, "test-log")
+    write_version(t.ingestion_log, log_dir)
+    first = rows_of(ingest.log_landed_files(t, log_dir, STARTS[0]))
+    again = rows_of(ingest.log_landed_files(t, log_dir, STARTS[1]))
+    assert {r[3] for r in first} == {"loaded", "skipped"}
+    assert again == [(*r[:3], "skipped") for r in first]
+    log = ingest.read_log(spark, log_dir)
+    assert log.count() == t.ingestion_log.count() + 2 * len(first) == log.select("id").distinct().count()
+
+
+def test_written_orders_keep_their_creation_time(spark):
+    t = Tables(spark, data_dir("odd"))
+    was = {r.order_id.upper(): r.created_at for r in t.stored_orders.collect()}
+    for job in ("upsert_orders", "backfill_customer_id"):
+        getattr(warehouse, f"run_{job}")(spark, data_dir("odd")).count()
+        [folder] = glob.glob(f"{session.checkpoint_root(spark).removeprefix('file:')}/ordwise/{job}-*/orders")
+        written = {r.order_id.upper(): r.created_at for r in spark.read.parquet(folder).collect()}
+        assert {i: at for i, at in written.items() if i in was} == was
+        assert {at for i, at in written.items() if i not in was} <= {warehouse.RUN_AS_OF}
