@@ -19,6 +19,11 @@ through it as a stream sorted by component and source order, which holds the
 current customers and phones of one component at a time. Blank phones are NULL before this
 point, so they never join ids into one component.
 
+A placeholder phone that a large share of all records carry would tie their ids into
+one such stream. But while somebody holds a phone, others who send it change nothing about
+who holds what. So of a common phone's records only those that may find it free are
+replayed, and the others are settled from what they found (see ``crowded_phones``).
+
 Besides the final table and each record's outcome, the upsert yields a phone
 holder timeline: for each phone and batch where its holder changed, the
 holder after that batch (NULL when freed). Orders use it to link to the
@@ -71,7 +76,8 @@ def replay_component(rows: Iterable[tuple]) -> Iterator[tuple]:
 
     Rows (kind, batch_no, file_name, line_no, customer_id, *FIELDS) of kind
     ``stored`` come first and are the component's customers before the run,
-    rows of kind ``record`` are the incoming records. Yields outcome rows,
+    rows of kind ``record`` are the incoming records. Yields outcome rows
+    (whose customer_id is who holds the record's phone afterwards),
     holder-timeline rows and final customer rows (``kind`` says which).
     """
     cust: dict[str, tuple] = {}
@@ -115,7 +121,8 @@ def replay_component(rows: Iterable[tuple]) -> Iterator[tuple]:
                 hold(phone, cid)
         else:
             outcome, target = "rejected", None
-        yield ("outcome", batch_no, file_name, line_no, outcome, target, None, None, None, None)
+        held_by = holder.get(phone) if phone is not None else None
+        yield ("outcome", batch_no, file_name, line_no, outcome, target, held_by, None, None, None)
     yield from events(current)
     for cid, (name, phone, region) in cust.items():
         yield ("customer", None, None, None, None, None, cid, name, phone, region)
@@ -132,15 +139,109 @@ def replay(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*part), types)], names)
 
 
+CROWDED_RECORDS = 100_000  # records of one phone that are too many to replay in one stream
+MOST_ROUNDS = 20
+MOST_MOVES = 10_000
+
+
+def crowded_phones(stored: DataFrame, records: DataFrame) -> DataFrame | None:
+    """The records of phones that more than CROWDED_RECORDS records carry, split into turns.
+
+    A phone becomes free only by a record of its holder that moves to another
+    phone. Between two such moves it can't become free, and the first record
+    that carries it in between, its turn's opener, takes it if it is free. All later
+    ones of that turn find it held by the same customer, so they insert,
+    move and free nothing.
+
+    Who can hold a phone is its stored holder and whoever opens a turn, and
+    each new one of them may add turns. So turns and holders are found together, in rounds,
+    until no phone gets another holder. Phones that change hands more often
+    than MOST_ROUNDS or MOST_MOVES allow are left out, and so replayed whole.
+
+    Returns mobile_number, turn, SEQ, customer_id and opener, or None if no phone is that common.
+    """
+    crowded = records.groupBy("mobile_number").agg(F.count(F.lit(1)).alias("_n")).filter(
+        F.col("mobile_number").isNotNull() & (F.col("_n") > CROWDED_RECORDS)).select("mobile_number")
+    crowded = session.materialize(crowded, "crowded-phones")
+    if crowded.isEmpty():
+        return None
+    seq = F.struct(*SEQ)
+    carried = records.join(crowded, "mobile_number").select("mobile_number", *SEQ, "customer_id")
+    first = stored.join(crowded, "mobile_number").select("mobile_number", "customer_id")
+    holders = session.materialize(first, "holders")
+    sizes = holders.groupBy("mobile_number").agg(F.count(F.lit(1)).alias("_before"))
+    for _ in range(MOST_ROUNDS):
+        # a phone's holders have few records, so its moves fit beside each of its own
+        own = records.select("customer_id", F.col("mobile_number").alias("_to"), seq.alias("_at"))
+        moves = holders.join(own, "customer_id").filter(~F.col("mobile_number").eqNullSafe(F.col("_to"))) \
+            .select("mobile_number", "_at").distinct()
+        restless = moves.groupBy("mobile_number").agg(F.count(F.lit(1)).alias("_n")).filter(F.col("_n") > MOST_MOVES)
+        moves = moves.join(restless, "mobile_number", "left_anti").groupBy("mobile_number").agg(
+            F.collect_list("_at").alias("_moves"))
+        turns = carried.join(moves, "mobile_number", "left").withColumn("turn", F.when(
+            F.col("_moves").isNull(), 0).otherwise(F.size(F.filter("_moves", lambda at: at < seq)))).drop("_moves")
+        openers = session.materialize(turns.groupBy("mobile_number", "turn").agg(
+            F.min(F.struct(*SEQ, "customer_id")).alias("_first")), "openers")
+        found = session.materialize(
+            first.unionByName(openers.select("mobile_number", "_first.customer_id")).distinct(), "holders")
+        now = found.groupBy("mobile_number").agg(F.count(F.lit(1)).alias("_now"))
+        settled = now.join(sizes, "mobile_number", "left").filter("_now = _before").select("mobile_number")
+        if settled.count() == crowded.count():
+            break
+        holders, sizes = found, now.withColumnRenamed("_now", "_before")
+    kept = settled.join(restless, "mobile_number", "left_anti")
+    marked = turns.join(kept, "mobile_number", "left_semi").join(openers, ["mobile_number", "turn"])
+    return session.materialize(marked.select(
+        "mobile_number", "turn", *SEQ, "customer_id", (F.col("_first") == F.struct(*SEQ, "customer_id")).alias("opener")),
+        "turns")
+
+
 def upsert_customers(stored: DataFrame, records: DataFrame) -> dict[str, DataFrame]:
     """Apply ``records`` to ``stored`` customers with the two-key upsert.
 
+    Takes and returns what ``replay_records`` does. Records that only find a
+    common phone held are settled by joins instead of being replayed.
+    """
+    st = stored.select(F.upper("customer_id").alias("customer_id"), *FIELDS)
+    turns = crowded_phones(st, records.select(*SEQ, "customer_id", *FIELDS))
+    if turns is None:
+        return replay_records(stored, records)
+    key = ["file_name", "line_no"]
+    waiting = turns.filter("NOT opener")
+    done = replay_records(stored, records.join(waiting.select(*key), key, "left_anti"))
+    outcomes = session.materialize(done["outcomes"], "outcomes")
+
+    found = turns.filter("opener").join(outcomes.select(*key, "holder"), key).select("mobile_number", "turn", "holder")
+    born = outcomes.filter("outcome = 'inserted'").select(
+        F.col("target_id").alias("customer_id"), F.struct(*SEQ).alias("_born")).unionByName(
+        st.select("customer_id", F.lit(None).cast("struct<batch_no: long, file_name: string, line_no: long>").alias("_born")))
+    exists = F.col("_known") & (F.col("_born").isNull() | (F.col("_born") < F.struct(*SEQ)))
+    outcome = F.when(F.col("customer_id") == F.col("holder"), "updated").when(exists, "rejected").otherwise("merged")
+    settled = waiting.join(found, ["mobile_number", "turn"]).join(
+        born.withColumn("_known", F.lit(True)), "customer_id", "left").withColumn("outcome", outcome).select(
+        *key, "batch_no", "outcome", F.when(F.col("outcome") != "rejected", F.col("holder")).alias("target_id"), "holder")
+    settled = session.materialize(settled, "settled")
+    # holders take name and region of the last record that wrote to them
+    touched = settled.filter("target_id IS NOT NULL").select("target_id").distinct()
+    writes = outcomes.unionByName(settled).join(touched, "target_id", "left_semi").select(*key, "target_id")
+    last = records.join(writes, key).groupBy(F.col("target_id").alias("customer_id")).agg(
+        F.max_by(F.struct("customer_name", "region"), F.struct(*SEQ)).alias("_last"))
+    customers = done["customers"].join(last, "customer_id", "left")
+    latest = [F.when(F.col("_last").isNull(), F.col(c)).otherwise(F.col(f"_last.{c}")).alias(c)
+              for c in ("customer_name", "region")]
+    return done | {"outcomes": outcomes.unionByName(settled),
+                   "customers": customers.select("customer_id", latest[0], "mobile_number", latest[1])}
+
+
+def replay_records(stored: DataFrame, records: DataFrame) -> dict[str, DataFrame]:
+    """Apply ``records`` to ``stored`` customers, contested ids by an ordered replay.
+
     ``stored``: customer_id, customer_name, mobile_number, region.
     ``records``: batch_no, file_name, line_no plus those four, already
     cleaned and validated, ids upper case.
 
     Returns ``customers`` (the final table), ``outcomes`` (file_name,
-    line_no, batch_no, outcome, target_id per record) and ``timeline``
+    line_no, batch_no, outcome, target_id and the phone's holder per record) and ``timeline``
     (mobile_number, batch_no, holder; batch 0 is the stored state).
     """
     st = stored.select(F.upper("customer_id").alias("customer_id"), *FIELDS)
@@ -182,7 +283,7 @@ def upsert_customers(stored: DataFrame, records: DataFrame) -> dict[str, DataFra
         F.when(~F.col("_stored") & (F.col("batch_no") == F.col("_fb"))
                & (F.col("file_name") == F.col("_ff")) & (F.col("line_no") == F.col("_fl")),
                "inserted").otherwise("updated").alias("outcome"),
-        F.col("customer_id").alias("target_id"),
+        F.col("customer_id").alias("target_id"), F.col("customer_id").alias("holder"),
     )
     simple_final = latest.select("customer_id", "v.*")
     untouched = st_c.filter(~F.col("contested")).join(latest.select("customer_id"), "customer_id",
@@ -194,7 +295,7 @@ def upsert_customers(stored: DataFrame, records: DataFrame) -> dict[str, DataFra
     )
     outcomes = simple_outcomes.unionByName(
         replayed.filter(F.col("kind") == "outcome").select(
-            "file_name", "line_no", "batch_no", "outcome", "target_id"))
+            "file_name", "line_no", "batch_no", "outcome", "target_id", F.col("customer_id").alias("holder")))
 
     # Timeline of uncontested ids: their phone at the end of each batch.
     per_batch = simple.groupBy("customer_id", "batch_no").agg(

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import random
 from decimal import Decimal
 
 import pyarrow as pa
@@ -63,6 +64,37 @@ def test_replay_does_not_wait_for_the_end_of_a_component():
     assert first["outcome"].to_pylist()[:3] == ["inserted", "merged", "merged"]
 
 
+@pytest.mark.parametrize("seed, rounds, moves", [(1, 20, 10_000), (2, 20, 10_000), (3, 2, 10_000), (4, 20, 5)])
+def test_common_phones_match_the_model(spark, monkeypatch, seed, rounds, moves):
+    monkeypatch.setattr(upsert, "CROWDED_RECORDS", 25)
+    monkeypatch.setattr(upsert, "MOST_ROUNDS", rounds)
+    monkeypatch.setattr(upsert, "MOST_MOVES", moves)
+    rng = random.Random(seed)
+    ids = [f"C{i}" for i in range(120)]
+    stored = [(ids[i], f"N{i}", None if i == 3 else f"p{i}", "R") for i in range(12)]
+    records = []
+    for line in range(600):  # made-up records, a third of which give the same placeholder phone
+        phone = rng.choices(["p0", "q", None, f"p{rng.randint(0, 60)}"], [10, 3, 1, 14])[0]
+        records.append((1 + line // 90, f"f{line // 45:02}", line, rng.choice(ids), f"n{line}", phone, f"r{line}"))
+    customers, outcomes, snapshots = model.upsert_customers(
+        stored, [((b, f, n), i, name, phone, region) for b, f, n, i, name, phone, region in records])
+    up = upsert.upsert_customers(spark.createDataFrame(stored, STORED), spark.createDataFrame(records, RECORDS))
+    assert {r.customer_id: [r.customer_name, r.mobile_number, r.region] for r in up["customers"].collect()} == customers
+    assert {(r.batch_no, r.file_name, r.line_no): (r.outcome, r.target_id) for r in up["outcomes"].collect()} == outcomes
+    held = {(r.mobile_number, b) for r in upsert.holder_segments(up["timeline"]).collect()
+            for b in range(r.start, min(r.end, 8)) if model.holder_at(snapshots, b, r.mobile_number) == r.holder}
+    assert held == {(p, b) for b in range(8) for p in {r[5] for r in records} | {s[2] for s in stored}
+                    if model.holder_at(snapshots, b, p)}
+
+
+def test_most_records_of_a_placeholder_phone_are_not_replayed(spark, monkeypatch):
+    monkeypatch.setattr(upsert, "CROWDED_RECORDS", 100)
+    records = [(1 + i // 500, "f", i, f"C{i}", "N", "9999999999" if i % 3 == 0 else f"p{i}", "R") for i in range(3000)]
+    turns = upsert.crowded_phones(spark.createDataFrame([], STORED), spark.createDataFrame(records, RECORDS))
+    assert turns.count() == 1000
+    assert turns.filter("opener").count() == 1
+
+
 def test_uncontested_ids_take_last_record(spark):
     stored = spark.createDataFrame([("A", "Ann", "p1", "West")], STORED)
     records = spark.createDataFrame([
