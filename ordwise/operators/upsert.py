@@ -230,7 +230,8 @@ def upsert_customers(stored: DataFrame, records: DataFrame) -> dict[str, DataFra
     latest = [F.when(F.col("_last").isNull(), F.col(c)).otherwise(F.col(f"_last.{c}")).alias(c)
               for c in ("customer_name", "region")]
     return done | {"outcomes": outcomes.unionByName(settled),
-                   "customers": customers.select("customer_id", latest[0], "mobile_number", latest[1])}
+                   "customers": customers.select("customer_id", latest[0], "mobile_number", latest[1],
+                                                 (F.col("changed") | F.col("_last").isNotNull()).alias("changed"))}
 
 
 def replay_records(stored: DataFrame, records: DataFrame) -> dict[str, DataFrame]:
@@ -240,7 +241,8 @@ def replay_records(stored: DataFrame, records: DataFrame) -> dict[str, DataFrame
     ``records``: batch_no, file_name, line_no plus those four, already
     cleaned and validated, ids upper case.
 
-    Returns ``customers`` (the final table), ``outcomes`` (file_name,
+    Returns ``customers`` (the final table, with ``changed`` false for rows that
+    surely stayed as they were), ``outcomes`` (file_name,
     line_no, batch_no, outcome, target_id and the phone's holder per record) and ``timeline``
     (mobile_number, batch_no, holder; batch 0 is the stored state).
     """
@@ -285,13 +287,15 @@ def replay_records(stored: DataFrame, records: DataFrame) -> dict[str, DataFrame
                "inserted").otherwise("updated").alias("outcome"),
         F.col("customer_id").alias("target_id"), F.col("customer_id").alias("holder"),
     )
-    simple_final = latest.select("customer_id", "v.*")
+    simple_final = latest.select("customer_id", "v.*", F.lit(True).alias("changed"))
     untouched = st_c.filter(~F.col("contested")).join(latest.select("customer_id"), "customer_id",
-                                                      "left_anti").select("customer_id", *FIELDS)
+                                                      "left_anti").select(
+        "customer_id", *FIELDS, F.lit(False).alias("changed"))
 
     customers = (
         simple_final.unionByName(untouched)
-        .unionByName(replayed.filter(F.col("kind") == "customer").select("customer_id", *FIELDS))
+        .unionByName(replayed.filter(F.col("kind") == "customer").select(
+            "customer_id", *FIELDS, F.lit(True).alias("changed")))
     )
     outcomes = simple_outcomes.unionByName(
         replayed.filter(F.col("kind") == "outcome").select(
@@ -363,8 +367,8 @@ def upsert_orders(
     orders are linked, at insertion.
 
     Returns order_id, mobile_number, customer_id, order_date_time,
-    order_total, created_at and is_new. New orders take ``created_at``, stored
-    ones keep theirs.
+    order_total, created_at, is_new and changed, which is false for orders that
+    stayed as they were. New orders take ``created_at``, stored ones keep theirs.
     """
     st = stored.select(F.upper("order_id").alias("order_id"), "customer_id", "created_at", *ORDER_FIELDS)
     seq = F.struct("batch_no", "file_name")
@@ -382,6 +386,7 @@ def upsert_orders(
           for c in ORDER_FIELDS],
         F.col("first.batch_no").alias("_b0"),
         F.col("first.mobile_number").alias("_p0"),
+        F.col("last").isNotNull().alias("_sent"),
     )
 
     # Candidate links, earliest first: (batch, phase), phase 0 = insertion.
@@ -406,6 +411,7 @@ def upsert_orders(
         "order_id", "mobile_number",
         F.coalesce("_stored_customer", "_linked").alias("customer_id"),
         "order_date_time", "order_total", "created_at", "is_new",
+        (F.col("_sent") | (F.col("_stored_customer").isNull() & F.col("_linked").isNotNull())).alias("changed"),
     )
 
 

@@ -28,6 +28,7 @@ from ordwise.operators import clean, relational, upsert
 from ordwise.operators.components import component_sizes
 from ordwise.plans import ingest, kpis
 from ordwise.plans.ingest import in_batches_of
+from ordwise.sources.buckets import read_bucketed, write_bucketed
 from ordwise.sources.files import read_feeds
 from ordwise.sources.versions import finished_versions, write_and_read, write_version
 from ordwise.tables import WAREHOUSE_SCHEMAS, Tables, init_tables
@@ -184,6 +185,7 @@ class RunResult:
     dead_letters: DataFrame
     log_rows: DataFrame
     outcomes: DataFrame
+    marked: dict[str, DataFrame]  # customers and orders with ``changed``
 
 
 def plan_run(inp: Inputs, *, customers_only: bool = False, orders_only: bool = False,
@@ -207,7 +209,7 @@ def plan_run(inp: Inputs, *, customers_only: bool = False, orders_only: bool = F
     empty_dead = None
 
     if orders_only:
-        customers, outcomes = inp.customers.select(*CUSTOMER_COLUMNS), None
+        customers, outcomes = inp.customers.select(*CUSTOMER_COLUMNS, F.lit(False).alias("changed")), None
         timeline_links = static_links(inp.customers)
         cust_dead = empty_dead
     else:
@@ -220,7 +222,7 @@ def plan_run(inp: Inputs, *, customers_only: bool = False, orders_only: bool = F
             if link_live else static_links(inp.customers)
 
     if customers_only:
-        orders = inp.orders.select(*STORED_ORDER_COLUMNS)
+        orders = inp.orders.select(*STORED_ORDER_COLUMNS, F.lit(False).alias("changed"))
         items = None
         dead = cust_dead
     else:
@@ -229,29 +231,40 @@ def plan_run(inp: Inputs, *, customers_only: bool = False, orders_only: bool = F
         if link_live:
             first_batch = inp.landed_files.agg(F.min("batch_no")).first()[0]
         orders = upsert.upsert_orders(inp.orders, stage.rolled, timeline_links, backfill_from=first_batch,
-                                      created_at=created_at).select(*STORED_ORDER_COLUMNS)
+                                      created_at=created_at).select(*STORED_ORDER_COLUMNS, "changed")
         items, item_dead = order_items(stage)
         used = inp.order_items.agg(F.max("id")).first()[0] if inp.order_items is not None else None
         items = audit_columns(items, created_at, first_id=(used or 0) + 1)
         dead = stage.dead.unionByName(item_dead)
         if cust_dead is not None:
             dead = cust_dead.unionByName(dead)
-    return RunResult(customers.select(*CUSTOMER_COLUMNS), orders, items, dead, log_rows, outcomes)
+    return RunResult(customers.select(*CUSTOMER_COLUMNS), orders.select(*STORED_ORDER_COLUMNS), items, dead, log_rows,
+                     outcomes, {"customers": customers, "orders": orders})
+
+
+KEYS = {"customers": "customer_id", "orders": "order_id"}
 
 
 def commit_run(spark: SparkSession, result: RunResult, out_dir: str, version: str | None = None,
-               created_at: dt.datetime | None = None) -> dict[str, DataFrame]:
+               created_at: dt.datetime | None = None, changes_only: bool = False) -> dict[str, DataFrame]:
     """Write a planned run: tables first, then items and dead letters, log last.
 
-    Returns the written tables read back. The log rows carry status
+    With ``changes_only``, the run builds on the versions before it in
+    ``out_dir`` and writes what it changed of customers and orders (see
+    ``sources.buckets``).
+
+    Returns the written tables read back, without those two if they hold
+    changes only. The log rows carry status
     ``loaded`` or ``skipped``; appending them to the ingestion log is what
     makes the next run skip these files.
     """
     created_at = created_at or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
-    out = {
-        "customers": write_and_read(spark, result.customers, f"{out_dir}/customers", version),
-        "orders": write_and_read(spark, result.orders, f"{out_dir}/orders", version),
-    }
+    out = {}
+    for name, key in KEYS.items():
+        if changes_only:
+            write_bucketed(result.marked[name], key, f"{out_dir}/{name}", version, changed="changed")
+        else:
+            out[name] = write_and_read(spark, getattr(result, name), f"{out_dir}/{name}", version)
     if result.items is not None:
         out["order_items"] = write_and_read(spark, result.items, f"{out_dir}/order_items", version)
     if result.dead_letters is not None:
@@ -288,7 +301,8 @@ class Warehouse:
     """The tables of a warehouse folder as its last finished run left them.
 
     A run writes one version of each table under a common name, its log rows
-    last. Versions whose run has no finished log version are ignored.
+    last. Versions whose run has no finished log version are ignored. Of
+    customers and orders a version holds little more than what the run changed.
     """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
@@ -301,8 +315,8 @@ class Warehouse:
         return self.spark.read.schema(WAREHOUSE_SCHEMAS[name]).parquet(*[f"{self.folder}/{name}/v={r}" for r in runs])
 
     def current(self, name: str) -> DataFrame:
-        """A table that each run writes whole: ``customers`` or ``orders``."""
-        return self._read(name, self.runs[-1:])
+        """A table whose rows runs change: ``customers`` or ``orders``."""
+        return read_bucketed(self.spark, WAREHOUSE_SCHEMAS[name], KEYS[name], f"{self.folder}/{name}", self.runs)
 
     def appended(self, name: str) -> DataFrame:
         """A table that each run adds rows to: items, dead letters or the log."""
@@ -320,7 +334,8 @@ def next_run(spark: SparkSession, folder: str, customer_feed: DataFrame, order_l
     before = Warehouse(spark, folder)
     inp = Inputs(customer_feed, order_line_feed, landed_files, before.appended("ingestion_log"),
                  before.current("customers"), before.current("orders"), before.appended("order_items"))
-    commit_run(spark, plan_run(inp, created_at=created_at), before.folder, before.new_run(), created_at)
+    commit_run(spark, plan_run(inp, created_at=created_at), before.folder, before.new_run(), created_at,
+               changes_only=True)
     return Warehouse(spark, folder)
 
 
@@ -461,7 +476,7 @@ def run_upsert_customers(spark: SparkSession, root: str) -> DataFrame:
     spark, inp, out = _setup(spark, root, "upsert_customers")
     valid, _ = customer_stage(inp.customer_feed, None)
     up = upsert.upsert_customers(inp.customers, valid)
-    write_version(up["customers"], f"{out}/customers")
+    write_version(up["customers"].select(*CUSTOMER_COLUMNS), f"{out}/customers")
     return up["outcomes"].select("file_name", "line_no", "outcome", "target_id")
 
 

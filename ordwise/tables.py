@@ -134,9 +134,14 @@ def init_tables(spark: SparkSession, out_dir: str,
     goes to a new folder, so nothing existing is overwritten or removed.
     Returns the path of each table's first version.
     """
+    from ordwise.sources.buckets import write_bucketed
     from ordwise.sources.versions import write_version
 
-    return {
-        name: write_version(_typed(spark, schema, (tables or {}).get(name)), f"{out_dir}/{name}", "000000000")
-        for name, schema in WAREHOUSE_SCHEMAS.items()
-    }
+    keys, first = {"customers": "customer_id", "orders": "order_id"}, "000000000"
+    for name, schema in WAREHOUSE_SCHEMAS.items():
+        rows = _typed(spark, schema, (tables or {}).get(name))
+        if name in keys:
+            write_bucketed(rows, keys[name], f"{out_dir}/{name}", first)
+        else:
+            write_version(rows, f"{out_dir}/{name}", first)
+    return {name: f"{out_dir}/{name}/v={first}" for name in WAREHOUSE_SCHEMAS}
