@@ -367,8 +367,8 @@ def upsert_orders(
     orders are linked, at insertion.
 
     Returns order_id, mobile_number, customer_id, order_date_time,
-    order_total, created_at, is_new and changed, which is false for orders that
-    stayed as they were. New orders take ``created_at``, stored ones keep theirs.
+    order_total, created_at, is_new, linked_in (the batch that linked the order,
+    0 if it was) and changed, which is false for orders that stayed as they were. New orders take ``created_at``, stored ones keep theirs.
     """
     st = stored.select(F.upper("order_id").alias("order_id"), "customer_id", "created_at", *ORDER_FIELDS)
     seq = F.struct("batch_no", "file_name")
@@ -406,11 +406,13 @@ def upsert_orders(
         ).select("order_id", F.struct(F.greatest("_s", "_hs").alias("b"),
                                       F.lit(1).alias("phase")).alias("_when"), "holder")
         candidates = candidates.unionByName(later)
-    link = candidates.groupBy("order_id").agg(F.min_by("holder", "_when").alias("_linked"))
+    link = candidates.groupBy("order_id").agg(
+        F.min_by("holder", "_when").alias("_linked"), F.min("_when")["b"].alias("_linked_in"))
     return base.join(link, "order_id", "left").select(
         "order_id", "mobile_number",
         F.coalesce("_stored_customer", "_linked").alias("customer_id"),
         "order_date_time", "order_total", "created_at", "is_new",
+        F.when(F.col("_stored_customer").isNotNull(), 0).otherwise(F.col("_linked_in")).alias("linked_in"),
         (F.col("_sent") | (F.col("_stored_customer").isNull() & F.col("_linked").isNotNull())).alias("changed"),
     )
 

@@ -10,14 +10,16 @@ not with the number of rows.
 from __future__ import annotations
 
 import datetime as dt
+import functools
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ordwise import session
+from ordwise.functions import trim_ws
 from ordwise.operators import clean
 from ordwise.sources.versions import finished_versions, write_version
-from ordwise.tables import INGESTION_LOG_SCHEMA, Tables
+from ordwise.tables import CUSTOMER_FIELDS, INGESTION_LOG_SCHEMA, ORDER_LINE_FIELDS, Tables
 
 
 def loaded_checksums(log: DataFrame) -> DataFrame:
@@ -128,6 +130,44 @@ def duplicate_deliveries(landed_files: DataFrame, log: DataFrame) -> DataFrame:
     )
 
 
+RAW_FIELDS = {"customers": CUSTOMER_FIELDS, "orders": ORDER_LINE_FIELDS}
+
+
+def repeated_file_contents(landed_files: DataFrame, feeds: dict[str, DataFrame]) -> DataFrame:
+    """Pairs of landed files that have records in common, whatever their bytes.
+
+    A record is the text of its fields without white space around it, so
+    order, quoting and repeated deliveries don't matter. Records are
+    summed up by the set of files that hold them before any pair is made: files
+    that share a million records are one row with a count.
+    """
+    kinds = []
+    for kind, feed in feeds.items():
+        fields = [F.coalesce(trim_ws(F.col(c)), F.lit("")) for c in RAW_FIELDS[kind]]
+        # 256 bits stand for the record's text; lengths keep fields apart
+        content = F.sha2(F.concat_ws("", *[F.concat(F.length(f), F.lit(":"), f) for f in fields]), 256)
+        kinds.append(feed.select(F.lit(kind).alias("kind"), "file_name", content.alias("record")))
+    files = landed_files.select("file_name", "kind", F.struct("batch_no", "file_name", "checksum").alias("file"))
+    held = functools.reduce(DataFrame.unionByName, kinds).distinct().join(files, ["kind", "file_name"])
+    sets = session.materialize(held.groupBy("kind", "record").agg(F.array_sort(F.collect_list("file")).alias("files"))
+                               .groupBy("kind", "files").agg(F.count(F.lit(1)).alias("n")), "file-sets")
+    sizes = sets.select(F.explode("files.file_name").alias("file_name"), "n").groupBy("file_name").agg(
+        F.sum("n").alias("records"))
+    pairs = sets.select("files", "n", F.posexplode("files").alias("at", "earlier")).select(
+        "n", "earlier", F.explode(F.slice("files", F.col("at") + 2, F.size("files"))).alias("later")) \
+        .groupBy("earlier", "later").agg(F.sum("n").alias("shared"))
+    return pairs.select(
+        F.col("later.file_name").alias("file_name"), F.col("earlier.file_name").alias("earlier_file"), "shared",
+        (F.col("later.checksum") == F.col("earlier.checksum")).alias("same_bytes")).join(sizes, "file_name").join(
+        sizes.select(F.col("file_name").alias("earlier_file"), F.col("records").alias("earlier_records")), "earlier_file").select(
+        "file_name", "earlier_file", "records", "earlier_records", "shared", "same_bytes")
+
+
+def run_repeated_file_contents(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(session.prepare(spark), root)
+    return repeated_file_contents(t.landed_files, {"customers": t.customer_feed, "orders": t.order_line_feed})
+
+
 def log_landed_files(t: Tables, log_dir: str, run_at: dt.datetime) -> DataFrame:
     """Log every landed file in ``log_dir`` as a run that loads all it can; return the rows."""
     rows = session.materialize(ingestion_log_rows(
@@ -187,3 +227,20 @@ SELECT f.file_name, f.checksum, c.copies,
   EXISTS (SELECT 1 FROM ingestion_log l WHERE l.status = 'loaded' AND l.file_checksum = f.checksum) AS previously_loaded
 FROM landed_files f JOIN c USING (checksum)
 WHERE c.copies > 1 OR previously_loaded"""
+
+
+def _content_sql(kind: str) -> str:
+    fields = ", ".join(f"coalesce({clean.sql_expr(clean.SQL_TRIM, c)}, '')" for c in RAW_FIELDS[kind])
+    feed = {"customers": "customer_feed", "orders": "order_line_feed"}[kind]
+    return f"SELECT DISTINCT '{kind}' AS kind, file_name, [{fields}] AS record FROM {feed}"
+
+
+REPEATED_FILE_CONTENTS_SQL = f"""
+WITH r AS (SELECT r.*, batch_no, checksum FROM ({_content_sql('customers')} UNION ALL {_content_sql('orders')}) r
+           JOIN landed_files USING (kind, file_name)),
+n AS (SELECT file_name, count(*) AS n FROM r GROUP BY file_name)
+SELECT a.file_name, b.file_name AS earlier_file, any_value(na.n) AS records, any_value(nb.n) AS earlier_records,
+  count(*) AS shared, any_value(a.checksum = b.checksum) AS same_bytes
+FROM r a JOIN r b ON a.kind = b.kind AND a.record = b.record AND (b.batch_no, b.file_name) < (a.batch_no, a.file_name)
+JOIN n na ON na.file_name = a.file_name JOIN n nb ON nb.file_name = b.file_name
+GROUP BY a.file_name, b.file_name"""

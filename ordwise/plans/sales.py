@@ -72,6 +72,38 @@ def cohort_retention(orders: DataFrame, customers: DataFrame) -> DataFrame:
         "months_since", "customers", "cohort_size", (F.col("customers") / F.col("cohort_size")).alias("retention"))
 
 
+def rolling_active_customers(orders: DataFrame, customers: DataFrame, spans: tuple[int, ...] = (1, 3, 12)) -> DataFrame:
+    """Customers per region and month who ordered in the last 1, 3 and 12 months, each counted once.
+
+    Customers are numbered, and a bitmap per region and month marks those who
+    ordered. Bitmaps of several months are joined by "or", which counts
+    nobody twice, so no span goes back to the orders. Numbers follow
+    the regions, which keeps a region's customers in few bitmaps.
+    """
+    time = F.col("order_date_time")
+    linked = relational.customer_orders(orders, customers).withColumn("_fold", fold_key(F.col("region")))
+    labels = linked.groupBy("_fold").agg(F.min("region").alias("region"))
+    active = linked.filter(time.isNotNull()).select(
+        F.upper("customer_id").alias("_id"), "_fold", (F.year(time) * 12 + F.month(time) - 1).alias("month")).distinct()
+    # written once, as the numbers would differ between two readings
+    numbers = session.materialize(customers.select(F.upper("customer_id").alias("_id"), fold_key(F.col("region")).alias("_fold"))
+                                  .distinct().sort("_fold", "_id").select("_id", F.monotonically_increasing_id().alias("_n")), "numbers")
+    number = F.col("_n")
+    monthly = session.materialize(
+        active.join(numbers, "_id").groupBy("_fold", "month", F.bitmap_bucket_number(number).alias("bucket"))
+        .agg(F.bitmap_construct_agg(F.bitmap_bit_position(number)).alias("customers")), "monthly-bitmaps")
+    last = monthly.agg(F.max("month")).first()[0]
+    ages = monthly.withColumn("age", F.explode(F.sequence(F.lit(0), F.lit(max(spans) - 1)))) \
+        .withColumn("month", F.col("month") + F.col("age")).filter(F.col("month") <= F.lit(last))
+    counts = [F.bitmap_count(F.bitmap_or_agg(F.when(F.col("age") < n, F.col("customers")).otherwise(F.lit(b""))))
+              .alias(f"active_{n}m") for n in spans]
+    rolled = ages.groupBy("_fold", "month", "bucket").agg(*counts).groupBy("_fold", "month").agg(
+        *[F.sum(f"active_{n}m").alias(f"active_{n}m") for n in spans])
+    return rolled.join(labels, rolled["_fold"].eqNullSafe(labels["_fold"])).select(
+        "region", F.format_string("%04d-%02d", F.floor(F.col("month") / 12), F.col("month") % 12 + 1).alias("month"),
+        *[f"active_{n}m" for n in spans])
+
+
 def resend_impact(rolled: DataFrame, orders: DataFrame) -> DataFrame:
     """Orders that a file brought although they were known: their fields before and after.
 
@@ -141,6 +173,11 @@ def run_cohort_retention(spark: SparkSession, root: str) -> DataFrame:
     return cohort_retention(t.stored_orders, t.stored_customers)
 
 
+def run_rolling_active_customers(spark: SparkSession, root: str) -> DataFrame:
+    t = _tables(spark, root)
+    return rolling_active_customers(t.stored_orders, t.stored_customers)
+
+
 def run_resend_impact(spark: SparkSession, root: str) -> DataFrame:
     t = _tables(spark, root)
     files = ingest.loadable_files(t.landed_files, t.ingestion_log)
@@ -182,6 +219,17 @@ SELECT strftime(first, '%Y-%m') AS cohort, CAST(date_diff('month', first, m) AS
   count(*) AS customers, any_value(s.n) AS cohort_size, count(*) / CAST(any_value(s.n) AS DOUBLE) AS retention
 FROM m JOIN f USING (c) JOIN s USING (first) GROUP BY first, m"""
 
+ROLLING_ACTIVE_CUSTOMERS_SQL = f"""
+WITH co AS (SELECT *, {kpis._FOLD.format(x='region')} AS f,
+              year(order_date_time) * 12 + month(order_date_time) - 1 AS m FROM ({kpis._CUSTOMER_ORDERS})),
+lab AS (SELECT f, min(region) AS region FROM co GROUP BY f),
+a AS (SELECT f, m + k AS month, k, customer_id FROM co, range(12) r(k) WHERE m IS NOT NULL)
+SELECT lab.region, printf('%04d-%02d', month // 12, month % 12 + 1) AS month,
+  count(DISTINCT customer_id) FILTER (WHERE k < 1) AS active_1m,
+  count(DISTINCT customer_id) FILTER (WHERE k < 3) AS active_3m, count(DISTINCT customer_id) AS active_12m
+FROM a JOIN lab ON a.f IS NOT DISTINCT FROM lab.f WHERE month <= (SELECT max(m) FROM co)
+GROUP BY lab.region, lab.f, month"""
+
 RESEND_IMPACT_SQL = ingest.FILE_PLAN_SQL + f""",
 r AS (SELECT file_name, order_id, any_value(batch_no) AS batch_no,
         arg_min(mobile_number, record_no) FILTER (WHERE mobile_number IS NOT NULL) AS p,
