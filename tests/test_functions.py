@@ -22,6 +22,7 @@ from ordwise.functions import (
     phone_normalize,
     trim_ws,
 )
+from ordwise.plans import fields
 
 
 def one_col(spark, values, fn):
@@ -156,3 +157,16 @@ def test_month_helpers(spark):
     rows = df.select(month_label(F.col("t")), month_start(F.col("t"))).collect()
     assert rows[0][0] == "2024-02" and rows[0][1] == dt.datetime(2024, 2, 1)
     assert rows[1][0] is None and rows[1][1] is None
+
+
+def test_time_text_by_cast_and_by_coercion(spark, monkeypatch):
+    # Made-up order times for the test.
+    texts = ["2026-01-05T10:15:00", "2026-01-05T10:15:00+05:30", "20260105T101500", "2026-01-05", "bad", None]
+    lines = spark.createDataFrame([("f", i, t) for i, t in enumerate(texts)],
+                                  "file_name string, record_no long, order_date_time string")
+    monkeypatch.setattr(fields, "_line_records", lambda t: lines)
+    at = lambda h, m: dt.datetime(2026, 1, 5, h, m)
+    got = fields.run_cast_timestamp(spark, "").selectExpr(
+        "record_no", "cast(notebook_instant as timestamp_ntz)", "frame_utc").orderBy("record_no").collect()
+    assert [tuple(r)[1:] for r in got] == [
+        (at(10, 15), at(10, 15)), (at(4, 45), at(4, 45)), (None, at(10, 15)), (at(0, 0), at(0, 0)), (None, None), (None, None)]
