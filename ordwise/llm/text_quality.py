@@ -13,6 +13,7 @@ gives an empty result.
 
 from __future__ import annotations
 
+import contextlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -65,6 +66,18 @@ def score(docs: DataFrame) -> DataFrame:
     return named.mapInArrow(judge, SCORED).join(log_perplexities(named), "row", "left").fillna(0.0, "log_perplexity")
 
 
+@contextlib.contextmanager
+def _few_texts_at_once(spark: SparkSession, rows: int = 1000) -> Iterator[None]:
+    """Hand Python workers batches of ``rows`` texts, which bounds what a task and its worker hold of them."""
+    name = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(name)
+    spark.conf.set(name, str(rows))
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
+
+
 def judge_documents(docs: DataFrame, spread: float = 4.5, topic_chars: int = 4096) -> DataFrame:
     """Rule values, base_failed, log perplexity, its language's bound, and kept.
 
@@ -75,7 +88,8 @@ def judge_documents(docs: DataFrame, spread: float = 4.5, topic_chars: int = 409
     deviation is taken from the upper quartile, which outliers don't move.
     """
     failed = (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
-    scored = session.materialize(score(docs).withColumn("base_failed", failed), "scored")
+    with _few_texts_at_once(docs.sparkSession):
+        scored = session.materialize(score(docs).withColumn("base_failed", failed), "scored")
 
     def per_language(df: DataFrame, **values) -> DataFrame:
         return df.filter(~F.col("base_failed")).groupBy(F.col("lang").alias("_lang")).agg(

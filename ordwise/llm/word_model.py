@@ -12,6 +12,7 @@ as never seen, however often the text repeats it.
 
 from __future__ import annotations
 
+import functools
 import re
 from collections.abc import Iterator
 
@@ -22,18 +23,23 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ordwise import session
-from ordwise.llm.near_duplicates import WORD_HASHES, mixed
+from ordwise.llm.near_duplicates import mixed
 
 UNSPACED = "฀-໿က-႟ក-៿぀-ヿ㐀-鿿豈-﫿\U00020000-\U0003ffff"
 PIECES = re.compile(rf"[^\W{UNSPACED}]+[^\w\s.,;:!?'\"()-]*|[{UNSPACED}]")
 UNSEEN = 0.5  # what a word or pair of no other text counts as
-BATCH_GRAMS = 500_000
+BATCH_GRAMS = 150_000
+
+
+@functools.lru_cache(maxsize=1 << 17)
+def word_hash(word: str) -> int:
+    return xxhash.xxh3_64_intdigest(word)
 
 
 def grams(text: str, lang: str | None) -> np.ndarray:
     """Hashes of the text's words and of its pairs of neighbours."""
     words = PIECES.findall(text)
-    h = np.fromiter(map(WORD_HASHES.__getitem__, words), np.uint64, len(words))
+    h = np.fromiter(map(word_hash, words), np.uint64, len(words))
     h = mixed(h + np.uint64(xxhash.xxh3_64_intdigest(lang) if lang is not None else 1))
     return np.concatenate([h, mixed(h[:-1] + mixed(h[1:]))]).view(np.int64)
 
