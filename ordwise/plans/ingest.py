@@ -31,23 +31,26 @@ def file_plan(landed_files: DataFrame, log: DataFrame) -> DataFrame:
     """Every landed file with ``decision`` load, skip_done or skip_copy.
 
     ``reason`` is ``interrupted`` when the log has a started or failed row
-    for the file's name or checksum, else ``new``; NULL for skips.
+    for the file's name or checksum, else ``new``; NULL for skips. A file
+    logged as ``retracted`` is never loaded again, and counts as nobody's copy.
     """
+    retracted = log.filter(F.col("status") == "retracted").select(F.col("source_file").alias("file_name")).distinct() \
+        .withColumn("_retracted", F.lit(True))
     done = loaded_checksums(log).withColumn("_done", F.lit(True))
-    first = Window.partitionBy("checksum").orderBy("batch_no", "file_name")
+    first = Window.partitionBy("checksum", "_retracted").orderBy("batch_no", "file_name")
     unfinished = log.filter(F.col("status").isin("started", "failed"))
     by_name = unfinished.select(F.col("source_file").alias("file_name")).distinct() \
         .withColumn("_name_hit", F.lit(True))
     by_sum = unfinished.select(F.col("file_checksum").alias("checksum")).distinct() \
         .withColumn("_sum_hit", F.lit(True))
     plan = (
-        landed_files.join(done, "checksum", "left")
+        landed_files.join(done, "checksum", "left").join(retracted, "file_name", "left")
         .withColumn("_copy_no", F.row_number().over(first))
         .join(by_name, "file_name", "left")
         .join(by_sum, "checksum", "left")
     )
     decision = (
-        F.when(F.col("_done"), "skip_done")
+        F.when(F.col("_done") | F.col("_retracted"), "skip_done")
         .when(F.col("_copy_no") > 1, "skip_copy")
         .otherwise("load")
     )

@@ -31,7 +31,7 @@ from ordwise.plans.ingest import in_batches_of
 from ordwise.sources.buckets import read_bucketed, write_bucketed
 from ordwise.sources.files import read_feeds
 from ordwise.sources.versions import finished_versions, write_and_read, write_version
-from ordwise.tables import WAREHOUSE_SCHEMAS, Tables, init_tables
+from ordwise.tables import KEYS, SORTED_BY, WAREHOUSE_SCHEMAS, Tables, init_tables
 
 ORDER_COLUMNS = ["order_id", "mobile_number", "customer_id", "order_date_time", "order_total"]
 STORED_ORDER_COLUMNS = [*ORDER_COLUMNS, "created_at"]
@@ -242,9 +242,6 @@ def plan_run(inp: Inputs, *, customers_only: bool = False, orders_only: bool = F
                      outcomes, {"customers": customers, "orders": orders})
 
 
-KEYS = {"customers": "customer_id", "orders": "order_id"}
-
-
 def commit_run(spark: SparkSession, result: RunResult, out_dir: str, version: str | None = None,
                created_at: dt.datetime | None = None, changes_only: bool = False) -> dict[str, DataFrame]:
     """Write a planned run: tables first, then items and dead letters, log last.
@@ -262,7 +259,8 @@ def commit_run(spark: SparkSession, result: RunResult, out_dir: str, version: st
     out = {}
     for name, key in KEYS.items():
         if changes_only:
-            write_bucketed(result.marked[name], key, f"{out_dir}/{name}", version, changed="changed")
+            write_bucketed(result.marked[name], key, f"{out_dir}/{name}", version, changed="changed",
+                           sort_by=SORTED_BY[name])
         else:
             out[name] = write_and_read(spark, getattr(result, name), f"{out_dir}/{name}", version)
     if result.items is not None:

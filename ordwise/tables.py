@@ -115,6 +115,11 @@ WAREHOUSE_SCHEMAS = {
 }
 
 
+# The tables whose rows runs change: their key, and the column that reports select a range of.
+KEYS = {"customers": "customer_id", "orders": "order_id"}
+SORTED_BY = {"customers": None, "orders": "order_date_time"}
+
+
 def _typed(spark: SparkSession, schema: T.StructType, rows: DataFrame | None) -> DataFrame:
     """``rows`` with exactly the columns of ``schema``, NULL where they have none."""
     if rows is None:
@@ -137,11 +142,11 @@ def init_tables(spark: SparkSession, out_dir: str,
     from ordwise.sources.buckets import write_bucketed
     from ordwise.sources.versions import write_version
 
-    keys, first = {"customers": "customer_id", "orders": "order_id"}, "000000000"
+    first = "000000000"
     for name, schema in WAREHOUSE_SCHEMAS.items():
         rows = _typed(spark, schema, (tables or {}).get(name))
-        if name in keys:
-            write_bucketed(rows, keys[name], f"{out_dir}/{name}", first)
+        if name in KEYS:
+            write_bucketed(rows, KEYS[name], f"{out_dir}/{name}", first, sort_by=SORTED_BY[name])
         else:
             write_version(rows, f"{out_dir}/{name}", first)
     return {name: f"{out_dir}/{name}/v={first}" for name in WAREHOUSE_SCHEMAS}
