@@ -367,8 +367,8 @@ def upsert_orders(
     orders are linked, at insertion.
 
     Returns order_id, mobile_number, customer_id, order_date_time,
-    order_total, created_at, is_new, linked_in (the batch that linked the order,
-    0 if it was) and changed, which is false for orders that stayed as they were. New orders take ``created_at``, stored ones keep theirs.
+    order_total, created_at, is_new, inserted_in and linked_in (the batches that
+    did so, 0 for what was before, NULL for no link) and changed, which is false for orders that stayed as they were. New orders take ``created_at``, stored ones keep theirs.
     """
     st = stored.select(F.upper("order_id").alias("order_id"), "customer_id", "created_at", *ORDER_FIELDS)
     seq = F.struct("batch_no", "file_name")
@@ -413,6 +413,7 @@ def upsert_orders(
         F.coalesce("_stored_customer", "_linked").alias("customer_id"),
         "order_date_time", "order_total", "created_at", "is_new",
         F.when(F.col("_stored_customer").isNotNull(), 0).otherwise(F.col("_linked_in")).alias("linked_in"),
+        F.when(F.col("is_new"), F.col("_b0")).otherwise(0).alias("inserted_in"),
         (F.col("_sent") | (F.col("_stored_customer").isNull() & F.col("_linked").isNotNull())).alias("changed"),
     )
 

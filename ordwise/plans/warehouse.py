@@ -167,6 +167,18 @@ def audit_columns(items: DataFrame, created_at: dt.datetime, first_id: int = 1)
     ).withColumn("created_at", F.lit(created_at).cast("timestamp")).drop("_offset")
 
 
+def waiting_orders(orders: DataFrame) -> DataFrame:
+    """(order_id, waiting_since, linked_in) of orders that a load leaves waiting for a customer, or links late.
+
+    ``orders`` is the result of the order upsert. For orders that waited
+    before the load, ``waiting_since`` is NULL.
+    """
+    late = F.col("linked_in").isNull() | (F.col("linked_in") > F.col("inserted_in"))
+    since = F.when(F.col("is_new"), F.col("inserted_in")).cast("long")
+    return orders.filter(late & (F.col("is_new") | F.col("linked_in").isNotNull())).select(
+        "order_id", since.alias("waiting_since"), F.col("linked_in").cast("long").alias("linked_in"))
+
+
 def static_links(customers: DataFrame) -> DataFrame:
     """Link segments for a customers table that does not change during the load."""
     return relational.phone_owner(customers).select(
@@ -186,6 +198,7 @@ class RunResult:
     log_rows: DataFrame
     outcomes: DataFrame
     marked: dict[str, DataFrame]  # customers and orders with ``changed``
+    waits: DataFrame | None       # new orders that had to wait for a customer, and old ones linked now
 
 
 def plan_run(inp: Inputs, *, customers_only: bool = False, orders_only: bool = False,
@@ -206,7 +219,7 @@ def plan_run(inp: Inputs, *, customers_only: bool = False, orders_only: bool = F
     log_rows = ingest.ingestion_log_rows(logged, inp.ingestion_log,
                                          inp.customer_feed, inp.order_line_feed)
     log_rows = ingest.numbered(log_rows, inp.ingestion_log)
-    empty_dead = None
+    empty_dead = waits = None
 
     if orders_only:
         customers, outcomes = inp.customers.select(*CUSTOMER_COLUMNS, F.lit(False).alias("changed")), None
@@ -231,7 +244,9 @@ def plan_run(inp: Inputs, *, customers_only: bool = False, orders_only: bool = F
         if link_live:
             first_batch = inp.landed_files.agg(F.min("batch_no")).first()[0]
         orders = upsert.upsert_orders(inp.orders, stage.rolled, timeline_links, backfill_from=first_batch,
-                                      created_at=created_at).select(*STORED_ORDER_COLUMNS, "changed")
+                                      created_at=created_at)
+        waits = waiting_orders(orders)
+        orders = orders.select(*STORED_ORDER_COLUMNS, "changed")
         items, item_dead = order_items(stage)
         used = inp.order_items.agg(F.max("id")).first()[0] if inp.order_items is not None else None
         items = audit_columns(items, created_at, first_id=(used or 0) + 1)
@@ -239,7 +254,7 @@ def plan_run(inp: Inputs, *, customers_only: bool = False, orders_only: bool = F
         if cust_dead is not None:
             dead = cust_dead.unionByName(dead)
     return RunResult(customers.select(*CUSTOMER_COLUMNS), orders.select(*STORED_ORDER_COLUMNS), items, dead, log_rows,
-                     outcomes, {"customers": customers, "orders": orders})
+                     outcomes, {"customers": customers, "orders": orders}, waits)
 
 
 def commit_run(spark: SparkSession, result: RunResult, out_dir: str, version: str | None = None,

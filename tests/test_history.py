@@ -8,11 +8,14 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
+from ordwise import session
 from ordwise.functions import fold_key
 from ordwise.plans import history, ingest, warehouse
+from ordwise.streaming import jobs
 from ordwise.tables import Tables
 from tests import sequential_model as model
 from tests.conftest import data_dir
+from tests.test_streaming import all_batches, land
 
 
 @pytest.fixture(scope="module")
@@ -79,3 +82,23 @@ def test_revenue_changes_explain_every_batch(spark, states):
         expected |= {(b, region): tuple(v) for region, v in sums.items()}
     got = {(r.batch_no, r.region): tuple(r)[2:] for r in history.run_regional_revenue_changes(spark, data_dir("odd")).collect()}
     assert got == expected
+
+
+def test_stream_tells_how_long_orders_waited(spark, states):
+    root, work = data_dir("odd"), session.new_work_dir(spark, "test-waiting")
+    job = jobs.WarehouseStream(spark, "warehouse", f"{work}/feeds/customers", f"{work}/feeds/orders",
+                               warehouse.Inputs.from_tables(Tables(spark, root)), f"{work}/state", warehouse.RUN_AS_OF)
+    batches = all_batches(spark, root)
+    for part in (batches[:11], batches[11:]):  # stopped and started again
+        land(spark, root, work, part)
+        jobs.run_warehouse_stream(spark, job, f"{work}/manifest/*", f"{work}/ckpt", batches_per_trigger=10)
+    since, linked = {}, {}
+    for b, (_, orders) in states.items():
+        for o, v in orders.items():
+            if v[1] is None:
+                since.setdefault(o, b)
+            elif o in since:
+                linked.setdefault(o, b)
+    last = states[max(states)][1]
+    assert {r.order_id: tuple(r)[1:] for r in jobs.waiting_orders_of(job).collect()} == {
+        o: (b, linked.get(o), last[o][0], last[o][1], last[o][3]) for o, b in since.items()}
