@@ -217,7 +217,7 @@ def first_run(spark, odd_inputs):
 
 
 def test_rerun_with_its_log_changes_nothing(spark, odd_inputs, first_run):
-    columns = ["id", "source_file", "file_checksum", "status"]
+    columns = ["id", "source_file", "file_checksum", "rows_int", "status"]
     log = odd_inputs.ingestion_log.select(*columns).unionByName(first_run["ingestion_log"].select(*columns))
     assert log.select("id").distinct().count() == log.count()
     again = warehouse.Inputs(
@@ -283,10 +283,12 @@ def test_phone_holder_history_matches_model(spark, odd_inputs, odd_model):
 
 
 def test_init_tables_writes_empty_typed_tables(spark):
-    from ordwise.tables import WAREHOUSE_SCHEMAS, init_tables
+    from ordwise.tables import KEYS, WAREHOUSE_SCHEMAS, init_tables
 
-    paths = init_tables(spark, session.new_work_dir(spark, "test-init"))
-    for name, path in paths.items():
-        df = spark.read.parquet(path)
+    folder = session.new_work_dir(spark, "test-init")
+    assert set(init_tables(spark, folder)) == set(WAREHOUSE_SCHEMAS)
+    state = warehouse.Warehouse(spark, folder)
+    for name, schema in WAREHOUSE_SCHEMAS.items():
+        df = state.current(name) if name in KEYS else state.appended(name)
         assert df.count() == 0
-        assert [f.name for f in df.schema.fields] == [f.name for f in WAREHOUSE_SCHEMAS[name].fields]
+        assert [(f.name, f.dataType) for f in df.schema.fields] == [(f.name, f.dataType) for f in schema.fields]
