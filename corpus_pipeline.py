@@ -18,7 +18,7 @@ from ordwise.tables import load
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Leave out documents that fail the text rules or their language's perplexity band."""
-    return text_quality.good_documents(docs)
+    return text_quality.good_documents(docs, tokens.tokenizer_path("word_bpe_49k.json"))
 
 
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
