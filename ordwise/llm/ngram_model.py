@@ -25,6 +25,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
+import xxhash
 import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -37,7 +38,7 @@ INVERSE = pow(FACTOR, -1, 1 << 32)
 VOCABULARY = 1 << 16  # token ids must lie below it
 RANGE_BYTES = 256 << 20  # text per hash range
 BATCH_TOKENS = 3_000_000  # tokens a task packs at once
-PACKED = "language long, hashes_from int, members binary, pairs binary"
+PACKED = "batch long, language long, hashes_from int, members binary, pairs binary"
 COUNTED = "language long, hashes_from int, hashes binary, counts binary"
 TOKEN_FIGURES = ["total", "leads", "once", "twice", "thrice", "four_times", "follows"]
 
@@ -73,8 +74,9 @@ def unpressed(data: bytes, arrays: int) -> np.ndarray:
 
 
 def packed_pairs(rows: list[int], languages: list[int], hashes: list[np.ndarray],
-                 ranges: int) -> Iterator[tuple[int, int, bytes, bytes]]:
+                 ranges: int) -> Iterator[tuple[int, int, int, bytes, bytes]]:
     """PACKED rows: per language and range the texts, and sorted (hash step, 2 * text + half, times)."""
+    batch = xxhash.xxh3_64_intdigest(np.array(rows, np.int64).tobytes()) >> 1
     halves = list(map(half_of, hashes))
     for language in set(languages):
         own = [i for i, found in enumerate(languages) if found == language]
@@ -87,7 +89,7 @@ def packed_pairs(rows: list[int], languages: list[int], hashes: list[np.ndarray]
         for part in np.flatnonzero(np.diff(bounds)):
             at = slice(bounds[part], bounds[part + 1])
             members, member = np.unique(keys[at] & np.uint64(0xFFFFFFFF), return_inverse=True)
-            yield (language, int(part), names[members].tobytes(), pressed(
+            yield (batch, language, int(part), names[members].tobytes(), pressed(
                 np.diff(found[at], prepend=np.uint64(0)), 2 * member + sides[members][member], times[at]))
 
 
@@ -182,6 +184,15 @@ class HalfModel:
         return np.log(seen + self.backed_off[first] * self.follows[second])
 
 
+def add_texts(table: pa.Table) -> pa.Table:
+    """row, pairs and log_probability of each text of a batch, from those of every hash range."""
+    rows, pairs, logs = (np.frombuffer(b"".join(table[c].to_pylist()), kind) for c, kind in (
+        ("members", np.int64), ("pairs", np.int64), ("logs", np.float64)))
+    rows, at = np.unique(rows, return_inverse=True)
+    return pa.table({"row": rows, "pairs": np.bincount(at, pairs).astype(np.int64),
+                     "log_probability": np.bincount(at, logs)})
+
+
 def log_probabilities(cut: DataFrame, vocabulary: int) -> DataFrame:
     """row, pairs and log_probability (their sum) of each text in ``cut`` (PACKED)."""
     spark = cut.sparkSession
@@ -193,7 +204,7 @@ def log_probabilities(cut: DataFrame, vocabulary: int) -> DataFrame:
     fields = "language long, half int, token long, " + ", ".join(f"{c} long" for c in TOKEN_FIGURES)
     model.mapInArrow(token_figures, fields).groupBy("language", "half", "token").agg(
         *(F.sum(c).alias(c) for c in TOKEN_FIGURES)) \
-        .repartition("language").write.partitionBy("language").parquet(f"{folder}/tokens")
+        .write.partitionBy("language").parquet(f"{folder}/tokens")
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         fs, path = store.locate(folder)
@@ -213,7 +224,7 @@ def log_probabilities(cut: DataFrame, vocabulary: int) -> DataFrame:
             return read_counts(table["hashes"][0].as_py(), table["counts"][0].as_py())
 
         for batch in batches:
-            for language, part, members, pairs in zip(*(c.to_pylist() for c in batch.columns)):
+            for number, language, part, members, pairs in zip(*(c.to_pylist() for c in batch.columns)):
                 known, counts = pairs_of(language, part)
                 hashes, member, half, times = unpacked(pairs)
                 first, second = pair_tokens(hashes)
@@ -222,12 +233,15 @@ def log_probabilities(cut: DataFrame, vocabulary: int) -> DataFrame:
                 for side, model in enumerate(halves(language)):
                     at = half != side
                     logs[at] = model.log_probability(first[at], second[at], n[at])
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.frombuffer(members, np.int64)), pa.array(np.bincount(member, times).astype(np.int64)),
-                     pa.array(np.bincount(member, times * logs))], ["row", "pairs", "log_probability"])
+                yield pa.RecordBatch.from_pydict({
+                    "batch": [number], "members": [members],
+                    "pairs": [np.bincount(member, times).astype(np.int64).tobytes()],
+                    "logs": [np.bincount(member, times * logs).tobytes()]})
 
     # ranges stay together, so a task reads few arrays; the members' bytes split those of frequent pairs
-    near = cut.select("language", "hashes_from", "members", "pairs").repartitionByRange(
+    near = cut.select("batch", "language", "hashes_from", "members", "pairs").repartitionByRange(
         "language", "hashes_from", F.xxhash64("members")).sortWithinPartitions("language", "hashes_from")
-    return near.mapInArrow(score, "row long, pairs long, log_probability double").groupBy("row").agg(
-        F.sum("pairs").alias("pairs"), F.sum("log_probability").alias("log_probability"))
+    # a batch's texts are bounded, so its ranges come together packed, not as a row for each text and range
+    return near.mapInArrow(score, "batch long, members binary, pairs binary, logs binary").groupBy("batch") \
+        .applyInArrow(add_texts, "row long, pairs long, log_probability double") \
+        .groupBy("row").agg(F.sum("pairs").alias("pairs"), F.sum("log_probability").alias("log_probability"))
