@@ -3,18 +3,23 @@
 Markup is stripped into lines, one per block element, and each line counts
 the characters outside links. Sums over a sliding window of lines rise
 sharply where the article starts (the surge) and fall back to nothing where
-it ends (the dive); the lines between are the main text. Furniture (menus, adverts, forms,
-reader comments) is left out, unless it holds an article or, other than menus and
-footers, most of the page's text outside links. It leaves empty lines behind, so the sums dive at it, but not
-where the element around it holds article lines too. Where a page marks its
+it ends (the dive); the lines between are the main text. Where a page marks its
 article with ``article`` or ``main``, lines outside it count as empty.
 
+Reader comments are left out whatever they hold, each marked as an article included.
+Menus, footers and sidebars are left out unless they hold the page's article. Other furniture
+(adverts, forms, notices) also stays where hardly any text is outside it, as then
+its name belongs to the layout. Furniture leaves empty lines behind, so the
+sums dive at it, but not where the element around it holds article lines too. A list of links
+between two paragraphs of one element belongs to the text.
+
 A page's html is parsed whole, inside a task, batch by batch. NULL or
 textless html gives an empty string. Extra columns are ignored.
 """
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 from html.parser import HTMLParser
 
@@ -40,16 +45,25 @@ FURNITURE = frozenset(
     "widget complementary contentinfo search alert ad-banner ad-container ad-slot ad-unit comment-body comment-list "
     "comments-area cookie-banner cookie-notice main-menu main-nav nav-menu related-posts search-form share-buttons "
     "site-footer site-header site-nav social-share".split())
+# names of comment sections, of single comments and of sidebars, such as post-comments, comment-17 or sidebar-right
+COMMENTS = re.compile(r"(?!(?:has|with|no|show)-)(?:[a-z]+-)?(?:comments?|commentlist|disqus)"
+                      r"(?:-(?:area|body|container|content|form|list|respond|section|thread|wrap|wrapper|[0-9]+))?")
+SIDEBAR = re.compile(r"(?!(?:has|with|no|show|layout)-)(?:[a-z]+-)?sidebar(?:-[a-z0-9]+)?")
+PARAGRAPHS = frozenset("p h1 h2 h3 h4 h5 h6 blockquote pre".split())
 WINDOW, PEAK_SHARE = 3, 0.2
 
 
 class _Element:
     """An open or closed element, with what it holds."""
 
-    __slots__ = ("tag", "parent", "article", "furniture", "marked", "plain", "longest", "left_out")
+    __slots__ = ("tag", "parent", "article", "furniture", "marked", "plain", "longest", "left_out",
+                 "comments", "aside")
 
-    def __init__(self, tag: str, parent: _Element | None, furniture: bool = False) -> None:
+    def __init__(self, tag: str, parent: _Element | None, furniture: bool = False, comments: bool = False,
+                 aside: bool = False) -> None:
         self.tag, self.parent, self.furniture = tag, parent, furniture
+        self.comments = comments or (parent is not None and parent.comments)
+        self.aside = aside  # beside the article, however long
         self.article = tag in ("article", "main") or (parent is not None and parent.article)
         self.marked = self.left_out = False  # holds an article; is left out
         self.plain = self.longest = 0  # characters outside links: all, and of the longest line right in it
@@ -102,10 +116,12 @@ class _Lines(HTMLParser):
                 self.end_line()
             return
         names = {n for k, v in attrs if k in ("class", "id", "role") and v for n in v.lower().replace("_", "-").split()}
-        named = not FURNITURE.isdisjoint(names)
+        comments = tag not in ("html", "body", "main") and any(map(COMMENTS.fullmatch, names))
         whole = tag in ("html", "body", "article", "main")
-        furniture = not whole and (
-            named or tag in ENDS_ARTICLE or tag == "aside" or (tag == "header" and not self.top.article))
+        aside = not whole and (tag in ("aside", "nav", "menu", "footer") or any(map(SIDEBAR.fullmatch, names)))
+        named = comments or not FURNITURE.isdisjoint(names)
+        furniture = comments or aside or (not whole and (
+            named or tag in ENDS_ARTICLE or (tag == "header" and not self.top.article)))
         if tag in BLOCKS or furniture:
             self.end_line()
             while self.top.parent and (self.top.tag == "p" or (
@@ -113,11 +129,11 @@ class _Lines(HTMLParser):
                 self.top = self.top.parent  # these may be left open
         if tag == "a":
             self.links = 1
-        self.top = _Element(tag, self.top, furniture)
+        self.top = _Element(tag, self.top, furniture, comments, aside)
         self.elements.append(self.top)
         if furniture:
             self.lines.append((None, 0, self.top))
-        if tag in ("article", "main") and not named:
+        if tag in ("article", "main") and not named and not self.top.comments:
             e = self.top
             while e and not e.marked:
                 e.marked, e = True, e.parent
@@ -168,19 +184,26 @@ def page_lines(html: str) -> list[tuple[str, int]]:
     parser.end_line()
     for e in reversed(parser.elements[1:]):
         e.parent.plain += e.plain
-    most = parser.elements[0].plain / 2
+    total = parser.elements[0].plain
     for e in parser.elements[1:]:
-        e.left_out = e.parent.left_out or (
-            e.furniture and not e.marked and (e.plain <= most or e.tag in ("nav", "menu", "footer")))
+        layout = e.plain > total / 2 and total - e.plain < PEAK_SHARE * e.plain
+        e.left_out = e.parent.left_out or e.comments or (e.furniture and not e.marked and (e.aside or not layout))
     lines = [line for line in parser.lines if (line[0] is None) == line[2].left_out]
     if any(e.article for text, _, e in lines if text):
         return [line for text, _, e in lines if text or not e.article for line in (
             [(text, len(text))] if e.article else [("", 0)] * (1 if text else WINDOW))]
     article_line = PEAK_SHARE * max((plain for text, plain, _ in lines if text), default=0)
     result: list[tuple[str, int]] = []
+    last, last_at = None, 0  # element and position of the last text outside links, after an article line of that element
     for text, plain, e in lines:
         if text:
             result.append((text, plain))
+            if plain:
+                place = e.parent if e.tag in PARAGRAPHS else e
+                if place is last and all(t for t, _ in result[last_at:]):
+                    result[last_at:] = [(t, max(n, 1)) for t, n in result[last_at:]]
+                if place is last or plain >= article_line:
+                    last, last_at = place, len(result)
         elif e.parent.longest < max(article_line, 1) or (
                 e.tag in ENDS_ARTICLE and e.parent.tag in ("", "html", "body")):
             result += [("", 0)] * WINDOW

@@ -46,6 +46,28 @@ def test_main_text_goes_on_after_an_advert(container, between):
     assert html_text.main_text(page) == f"{long.strip()}\n\n{closing}"
 
 
+SENTENCES = "A sentence of the article that is long enough to stand out. " * 5
+
+
+@pytest.mark.parametrize("comments", [
+    "<section class='comments'><article><p>{}</p></article></section>", "<div id='post-comments'><p>{}</p></div>",
+    "<ol class='comment-list'><li id='comment-17'><article class='comment-body'><p>{}</p></article></ol>",
+    "<div class='sidebar-right'><p>{}</p></div>", "<aside><p>{}</p></aside>"])
+@pytest.mark.parametrize("page", ["<body><article><p>{}</p></article>{}</body>", "<body><div><p>{}</p></div>{}</body>",
+                                  "<body><main><p>{}</p>{}</main></body>"])
+def test_main_text_without_longer_comments_and_sidebars(page, comments):
+    """The remarks of readers are made up for the test."""
+    assert html_text.main_text(page.format(SENTENCES, comments.format("I think otherwise. " * 200))) == SENTENCES.strip()
+
+
+@pytest.mark.parametrize("container", ["body", "div"])
+def test_main_text_keeps_a_short_paragraph_after_links(container):
+    links = "".join(f"<li><a href='{i}'>Source {i}</a></li>" for i in range(4))
+    page = f"<{container}><ul>{links}</ul><p>{SENTENCES * 4}</p><ul>{links}</ul><p>The end.</p><ul>{links}</ul></{container}>"
+    assert html_text.main_text(page).split("\n\n") == [
+        (SENTENCES * 4).strip(), *(f"Source {i}" for i in range(4)), "The end."]
+
+
 def test_archives_give_back_every_page(spark, tmp_path):
     long = "ü" * 700
     rows = [(1, "http://a/", long, "x"), (2, None, long, "x"), (3, "http://a/\r\nb c", "short", None),
