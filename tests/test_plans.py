@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import pytest
 
+from ordwise.operators import clean
 from ordwise.plans import analytics, fields, ingest, kpis, reports, warehouse
 from ordwise.tables import Tables
 from tests.conftest import data_dir
@@ -61,3 +62,8 @@ def test_loads_read_only_their_batches(spark):
     t = Tables(spark, data_dir("sf0.001"))
     feed = warehouse.only_files(t.order_line_feed, t.landed_files.filter("batch_no in (7, 9)"))
     assert "GreaterThanOrEqual(batch_no,7), LessThanOrEqual(batch_no,9)" in plan_of(feed)
+
+
+def test_records_are_dealt_out_before_they_are_compared(spark):
+    plan = plan_of(clean.distinct_records(Tables(spark, data_dir("sf0.001")).order_line_feed, "record_no"))
+    assert plan.count("Exchange") == 1 and "Aggregate" not in plan[plan.index("Exchange"):]
