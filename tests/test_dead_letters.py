@@ -76,3 +76,9 @@ def test_each_rejection_lands_in_its_stage(spark):
     log = {r.source_file: (r.status, r.rows_int) for r in out["ingestion_log"].collect()}
     assert log == {"c1.csv": ("loaded", 5), "o1.xml": ("loaded", 7)}
     assert out["dead_letter"].filter(F.col("raw_data").isNull()).count() == 0
+
+
+def test_only_rejected_lines_keep_their_raw_text(spark):
+    lines = warehouse.order_stage(inputs(spark).order_line_feed, None).lines
+    assert lines.filter(F.col("raw_data").isNotNull() != F.col("error").isNotNull()).count() == 0
+    assert lines.filter("raw_data IS NOT NULL").count() > 0

@@ -7,6 +7,7 @@ pushed into the scans and columns pruned.
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
 from ordwise.operators import clean
 from ordwise.plans import analytics, fields, ingest, kpis, reports, warehouse
@@ -67,3 +68,10 @@ def test_loads_read_only_their_batches(spark):
 def test_records_are_dealt_out_before_they_are_compared(spark):
     plan = plan_of(clean.distinct_records(Tables(spark, data_dir("sf0.001")).order_line_feed, "record_no"))
     assert plan.count("Exchange") == 1 and "Aggregate" not in plan[plan.index("Exchange"):]
+
+
+def test_item_ids_need_no_shuffle_of_the_items(spark):
+    items = Tables(spark, data_dir("sf0.001")).order_line_feed.select(
+        F.col("file_name").alias("source_file"), F.col("record_no").alias("source_row"), "batch_no")
+    plan = plan_of(warehouse.audit_columns(items, warehouse.RUN_AS_OF))
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
