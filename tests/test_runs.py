@@ -111,8 +111,10 @@ def test_written_orders_keep_their_creation_time(spark):
     t = Tables(spark, data_dir("odd"))
     was = {r.order_id.upper(): r.created_at for r in t.stored_orders.collect()}
     for job in ("upsert_orders", "backfill_customer_id"):
+        written_by = f"{session.checkpoint_root(spark).removeprefix('file:')}/ordwise/{job}-*/orders"
+        earlier = set(glob.glob(written_by))
         getattr(warehouse, f"run_{job}")(spark, data_dir("odd")).count()
-        [folder] = glob.glob(f"{session.checkpoint_root(spark).removeprefix('file:')}/ordwise/{job}-*/orders")
+        [folder] = set(glob.glob(written_by)) - earlier
         written = {r.order_id.upper(): r.created_at for r in spark.read.parquet(folder).collect()}
         assert {i: at for i, at in written.items() if i in was} == was
         assert {at for i, at in written.items() if i not in was} <= {warehouse.RUN_AS_OF}
