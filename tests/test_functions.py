@@ -170,3 +170,14 @@ def test_time_text_by_cast_and_by_coercion(spark, monkeypatch):
         "record_no", "cast(notebook_instant as timestamp_ntz)", "frame_utc").orderBy("record_no").collect()
     assert [tuple(r)[1:] for r in got] == [
         (at(10, 15), at(10, 15)), (at(4, 45), at(4, 45)), (None, at(10, 15)), (at(0, 0), at(0, 0)), (None, None), (None, None)]
+
+
+def test_plain_times_read_like_padded_ones(spark):
+    texts = ["2026-01-28T05:59:18", "2026-01-28T05:59:18Z", "2024-02-29T23:59:59", "2026-02-30T05:59:18",
+             "1900-02-29T12:00:00", "2026-13-01T00:00:00", "0001-01-01T00:00:00", "9999-12-31T23:59:59Z"]
+    df = spark.createDataFrame([(t,) for t in texts], "t string")
+    for fraction in (True, False):
+        plain = parse_timestamp_utc(F.col("t"), fraction)
+        padded = parse_timestamp_utc(F.concat(F.lit(" "), "t"), fraction)
+        assert df.filter(~plain.eqNullSafe(padded)).count() == 0
+        assert df.filter(plain.isNotNull()).count() == 5
