@@ -181,3 +181,9 @@ def test_plain_times_read_like_padded_ones(spark):
         padded = parse_timestamp_utc(F.concat(F.lit(" "), "t"), fraction)
         assert df.filter(~plain.eqNullSafe(padded)).count() == 0
         assert df.filter(plain.isNotNull()).count() == 5
+
+
+def test_tasks_share_out_a_large_shuffle(spark):
+    hashes = spark.range(4_000_000).select(F.xxhash64("id").alias("a"), F.xxhash64("id", "id").alias("b")).repartition("a")
+    shares = hashes.groupBy(F.spark_partition_id()).agg(F.bit_xor("b")).collect()
+    assert len(shares) == 8  # of about 10 MB each
