@@ -75,3 +75,12 @@ def test_item_ids_need_no_shuffle_of_the_items(spark):
         F.col("file_name").alias("source_file"), F.col("record_no").alias("source_row"), "batch_no")
     plan = plan_of(warehouse.audit_columns(items, warehouse.RUN_AS_OF))
     assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+
+
+def test_a_common_join_key_is_shared_out(spark):
+    rows = spark.range(5_000_000).select(
+        F.when(F.col("id") % 50 > 0, 0).otherwise(F.col("id")).alias("k"), F.xxhash64("id").alias("v"))
+    found = rows.join(spark.range(1000).withColumnRenamed("id", "k").hint("merge"), "k")
+    tasks = found.groupBy(F.spark_partition_id()).agg(F.count_if(F.col("k") == 0).alias("common"), F.bit_xor("v")).collect()
+    common = [r["common"] for r in tasks if r["common"]]
+    assert len(common) > 1 and sum(common) == 4_900_001
