@@ -84,3 +84,12 @@ def test_a_common_join_key_is_shared_out(spark):
     tasks = found.groupBy(F.spark_partition_id()).agg(F.count_if(F.col("k") == 0).alias("common"), F.bit_xor("v")).collect()
     common = [r["common"] for r in tasks if r["common"]]
     assert len(common) > 1 and sum(common) == 4_900_001
+
+
+def test_neighbouring_records_stay_together(spark):
+    n = F.col("record_no")
+    feed = spark.range(5120).select(F.lit("a.xml").alias("file_name"), F.col("id").alias("record_no")).repartition(7)
+    kept = clean.distinct_records(feed.unionAll(feed), "record_no")
+    places = kept.withColumn("task", F.spark_partition_id()).groupBy(F.floor(n / clean.BLOCK_RECORDS).alias("block")).agg(
+        F.count_distinct("task").alias("tasks"), F.count_distinct(n).alias("records"), F.count("*").alias("rows"))
+    assert {tuple(r)[1:] for r in places.collect()} == {(1, clean.BLOCK_RECORDS, clean.BLOCK_RECORDS)}
