@@ -9,6 +9,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
+from ordwise import session
 from ordwise.operators import clean
 from ordwise.plans import analytics, fields, ingest, kpis, reports, warehouse
 from ordwise.tables import Tables
@@ -93,3 +94,8 @@ def test_neighbouring_records_stay_together(spark):
     places = kept.withColumn("task", F.spark_partition_id()).groupBy(F.floor(n / clean.BLOCK_RECORDS).alias("block")).agg(
         F.count_distinct("task").alias("tasks"), F.count_distinct(n).alias("records"), F.count("*").alias("rows"))
     assert {tuple(r)[1:] for r in places.collect()} == {(1, clean.BLOCK_RECORDS, clean.BLOCK_RECORDS)}
+
+
+def test_steps_written_in_between_are_packed_with_zstd(spark):
+    files = session.materialize(spark.range(100), "test-packed").inputFiles()
+    assert files and all(f.endswith(".zstd.parquet") for f in files)
