@@ -2,15 +2,18 @@
 
 from __future__ import annotations
 
+import glob
 import itertools
 import os
 import random
+import time
 import zlib
 
 import numpy as np
 import pytest
 
 import corpus_pipeline
+from ordwise import session
 from ordwise.llm import line_duplicates, mixing, near_duplicates, packing, text_quality, token_files, tokens
 
 DOCS = "doc_id long, lang string, source string, text string, n_chars long, size string, copies int"
@@ -88,6 +91,31 @@ def test_no_lines_that_stay_match(spark, rows, slots, monkeypatch):
     assert gone
 
 
+def test_words_of_lines_are_shuffled_once(spark, rows):
+    sets = line_duplicates.prefixes(line_duplicates.lines_of(documents(spark, rows), 1), 0.8)
+    limit = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(limit)
+    spark.conf.set(limit, "-1")
+    try:
+        pairs = line_duplicates.pairs_by_prefix(session.materialize(sets), 0.8)
+        assert pairs.collect()
+    finally:
+        spark.conf.set(limit, before)
+    assert "ReusedExchange" in pairs._jdf.queryExecution().executedPlan().toString()
+
+
+def test_line_removal_leaves_no_shuffle_files(spark, rows):
+    def shuffled():
+        return set(glob.glob(f"{spark.sparkContext.getConf().get('spark.local.dir')}/**/shuffle_*.data", recursive=True))
+
+    earlier = shuffled()
+    assert line_duplicates.repeated_lines(documents(spark, rows)).count()
+    last = time.monotonic() + 20  # executors remove them in the background
+    while len(shuffled() - earlier) > 1 and time.monotonic() < last:
+        time.sleep(0.2)
+    assert len(shuffled() - earlier) <= 1  # that of the count itself
+
+
 def test_short_and_unspaced_lines_go_where_they_repeat(spark):
     texts = ["All rights reserved.\n\n版权所有不得转载\nNext page", "reserved. All rights\n\n版权所有不得转载\nNext part"]
     docs = documents(spark, [(i, "en", "s", text) for i, text in enumerate(texts)])
