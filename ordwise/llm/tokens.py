@@ -21,7 +21,7 @@ from struct import pack
 WORD = re.compile(
     r"[^\S\x1c-\x1f]*+(?:[A-Za-zÀ-ÖØ-öø-ɏ]++(?=[.,])|[\S\x1c-\x1f]++)|[^\S\x1c-\x1f]++")
 MOST_WORDS = 800_000
-GROUP_CHARS = 1_000_000
+GROUP_CHARS = 100_000  # words of one group stay in the processor's cache while they are looked up
 
 
 def tokenizer_path(name: str, folder: str | None = None) -> str:

@@ -180,6 +180,12 @@ def test_word_by_word_ids_equal_whole_texts(tokenizer_dir, name):
         assert np.frombuffer(ids, "<u4").tolist() == encoder.tokenizer.encode(text, add_special_tokens=False).ids
 
 
+def test_encoder_reads_few_texts_ahead(tokenizer_dir):
+    texts = iter(["some words " * 1000] * 100)
+    next(tokens.encoder(tokens.tokenizer_path("word_bpe_49k.json")).encode(texts))
+    assert len(list(texts)) >= 80
+
+
 def test_token_files_round_trip(spark, rows, tokenizer_dir, tmp_path):
     path = tokens.tokenizer_path("byte_bpe_50k.json")
     files, dictionary = token_files.write_token_files(documents(spark, rows), str(tmp_path / "ids"), path)
