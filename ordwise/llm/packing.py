@@ -164,8 +164,9 @@ def pack(docs: DataFrame, tokenizer: str, *, size: int = 4096, open_windows: int
                 _batches(level, key[0].as_py(), merge_leftovers(pieces, size, last, left), left), SCHEMA)
         return merge
 
-    placed = session.materialize(
-        docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(place, PIECES), "packed")
+    with session.few_texts_at_once(docs.sparkSession):
+        placed = session.materialize(
+            docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(place, PIECES), "packed")
     done = placed.filter(F.col("part").isNull())
     level, parts = 0, placed.agg(F.max("part")).first()[0]
     while parts is not None:

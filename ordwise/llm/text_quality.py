@@ -13,7 +13,6 @@ gives an empty result.
 
 from __future__ import annotations
 
-import contextlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -98,7 +97,7 @@ def score(docs: DataFrame, tokenizer: str) -> DataFrame:
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     named = docs.select(row_hash(docs).alias("row"), F.col("doc_id").cast("long"), "lang",
                         F.xxhash64("lang").alias("language"), "text")
-    with _few_texts_at_once(docs.sparkSession):
+    with session.few_texts_at_once(docs.sparkSession):
         cut = session.materialize(cut_texts(named, tokenizer, 1 + size // ngram_model.RANGE_BYTES), "cut-texts")
     fits = ngram_model.log_probabilities(
         cut.filter("pairs IS NOT NULL"), tokens.encoder(tokenizer).tokenizer.get_vocab_size())
@@ -114,18 +113,6 @@ def row_hash(docs: DataFrame) -> Column:
     return F.xxhash64(docs["doc_id"], docs["lang"], docs["text"].isNull(), docs["text"])
 
 
-@contextlib.contextmanager
-def _few_texts_at_once(spark: SparkSession, rows: int = 1000) -> Iterator[None]:
-    """Hand Python workers batches of ``rows`` texts, which bounds what a task and its worker hold of them."""
-    name = "spark.sql.execution.arrow.maxRecordsPerBatch"
-    before = spark.conf.get(name)
-    spark.conf.set(name, str(rows))
-    try:
-        yield
-    finally:
-        spark.conf.set(name, before)
-
-
 def judge_documents(docs: DataFrame, tokenizer: str, above: float = 30, below: float = 4,
                     topic_tokens: int = 1000) -> DataFrame:
     """Rule values, base_failed, log perplexity, its language's band for a text of that length, and kept.

@@ -186,6 +186,18 @@ def test_encoder_reads_few_texts_ahead(tokenizer_dir):
     assert len(list(texts)) >= 80
 
 
+def test_packing_hands_few_texts_to_a_worker_at_once(spark, rows, tokenizer_dir, monkeypatch):
+    at_once, write = {}, session.materialize
+
+    def recorded(df, label):
+        at_once[label] = int(spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch"))
+        return write(df, label)
+
+    monkeypatch.setattr(session, "materialize", recorded)
+    packing.pack(documents(spark, rows), tokens.tokenizer_path("word_bpe_49k.json"))
+    assert at_once["packed"] <= 1000 < at_once["packed-leftovers"]
+
+
 def test_token_files_round_trip(spark, rows, tokenizer_dir, tmp_path):
     path = tokens.tokenizer_path("byte_bpe_50k.json")
     files, dictionary = token_files.write_token_files(documents(spark, rows), str(tmp_path / "ids"), path)
